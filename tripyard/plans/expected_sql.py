@@ -412,3 +412,31 @@ EXPECTED_SQL = {
     "dedup_notifications": DEDUP_NOTIFICATIONS,
     "upload_inventory": UPLOAD_INVENTORY,
 }
+
+# Streaming reports, once drained, equal their batch definitions.
+STREAMING_SLOW_TRIPS = _WITH + """
+SELECT trip_id, upload_id, trip_duration, haversine_distance, manhattan_distance,
+       trip_duration / haversine_distance AS seconds_per_km
+FROM e WHERE haversine_distance > 0 AND trip_duration / haversine_distance > 300
+"""
+
+STREAMING_HOURLY_WINDOWS = """
+SELECT date_trunc('hour', pickup_datetime) AS window_start, count(*) AS trips,
+       avg(trip_duration) AS avg_duration_seconds, count(*) FILTER (WHERE vendor_id = 1) AS vendor1_trips
+FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_TRIP_DEDUP = "SELECT DISTINCT * FROM taxi_trips"
+
+EXPECTED_SQL.update(
+    {
+        "streaming_daily_stats": DAILY_STATS,
+        "streaming_hourly_windows": STREAMING_HOURLY_WINDOWS,
+        "streaming_slow_trips": STREAMING_SLOW_TRIPS,
+        "streaming_vendor_performance": VENDOR_PERFORMANCE,
+        "streaming_trip_dedup": STREAMING_TRIP_DEDUP,
+        "streaming_current_trips": CURRENT_TRIPS,
+        "streaming_upload_inventory": UPLOAD_INVENTORY,
+        "streaming_top_pickup_locations": TOP_PICKUP_LOCATIONS,
+    }
+)
