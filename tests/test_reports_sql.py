@@ -5,14 +5,14 @@ import os
 import pytest
 
 from helpers import bag, duckdb_rows
-from tripyard.plans import raw_files, reports, streams
+from tripyard.plans import batch_jobs, raw_files, reports, streams
 from tripyard.plans.expected_sql import EXPECTED_SQL
 
 STREAMING = {name for name in EXPECTED_SQL if name.startswith("streaming_")}
 
 
 def _plan(name):
-    for module in (reports, raw_files, streams):
+    for module in (reports, raw_files, streams, batch_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -125,4 +125,10 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_inferred(spark, root)
 
 
-__all__ = ["F"]
+
+def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips to a clean table, invalid ones with reasons to a quarantine table; returns the latter."""
+    from tripyard.operators.quality import quarantine_invalid_trips as split_and_store
+
+    root = new_work_dir(spark, "quarantine")
+    return split_and_store(read_trips(spark, data_dir), f"{root}/clean_trips", f"{root}/quarantined_trips")

@@ -365,6 +365,17 @@ SELECT c.object_key, c.current_upload_id, c.created_at, c.size_bytes, c.upload_c
 FROM c LEFT JOIN l ON l.object_key = c.object_key AND l.upload_id = c.current_upload_id
 """
 
+QUARANTINE_INVALID_TRIPS = f"""
+SELECT * EXCLUDE (haversine_distance, manhattan_distance) FROM (
+  SELECT * EXCLUDE (r), list_filter(r, lambda x: x IS NOT NULL) AS reasons FROM (
+    SELECT *, [CASE WHEN trip_duration IS NULL OR trip_duration <= 0 THEN 'bad_duration' END,
+               CASE WHEN haversine_distance IS NULL THEN 'missing_coordinate' END,
+               CASE WHEN pickup_datetime IS NULL THEN 'missing_pickup_time' END,
+               CASE WHEN vendor_id IS NULL THEN 'missing_vendor' END] AS r
+    FROM ({ENRICHED_TRIPS})))
+WHERE len(reasons) > 0
+"""
+
 # Report name -> SQL text.
 EXPECTED_SQL = {
     "enrich_distances": ENRICH_DISTANCES,
@@ -411,6 +422,7 @@ EXPECTED_SQL = {
     "conflicting_trip_versions": CONFLICTING_TRIP_VERSIONS,
     "dedup_notifications": DEDUP_NOTIFICATIONS,
     "upload_inventory": UPLOAD_INVENTORY,
+    "quarantine_invalid_trips": QUARANTINE_INVALID_TRIPS,
 }
 
 # Streaming reports, once drained, equal their batch definitions.
