@@ -18,8 +18,8 @@ def test_processed_csv_round_trip_is_exact(spark, data_root, tmp_path):
     lines = read_csv_lines(spark, os.path.join(data_root, "odd"))
     direct = jobs.enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*sinks.PROCESSED_TRIP_COLUMNS)
     root = str(tmp_path)
-    processed = jobs.run_enrichment(lines, root)
-    back = sinks.read_processed(spark, processed).select(*sinks.PROCESSED_TRIP_COLUMNS)
+    processed = jobs.run_enrichment(lines, root, "csv")
+    back = sinks.read_processed(spark, processed, "csv").select(*sinks.PROCESSED_TRIP_COLUMNS)
     assert bag(back.collect()) == bag(direct.collect())
     # Unrounded doubles and microsecond timestamps survive exactly.
     d = {(r.source_file, r.line_no): r for r in direct.collect()}
@@ -36,7 +36,7 @@ def test_reprocessing_replaces_only_corrected_files(spark, tmp_path):
     processed = str(tmp_path / "processed")
     first = raw_csv.first_raw_uploads(lines)
     jobs.process_uploads(lines, first, processed)
-    before = {(r.source_file, r.line_no): r for r in sinks.read_processed(spark, processed).collect()}
+    before = {(r.source_file, r.line_no): r for r in sinks.read_processed(spark, processed, "parquet").collect()}
     assert {k[0] for k in before} >= {"raw/2025/05/01/a.csv", "raw/2025/05/09/b2/a.csv"}
     correction = spark.createDataFrame(
         [("raw/2025/05/09/b2/a.csv", 8, T0 + dt.timedelta(days=1), 1, HEADER)], CSV_LINES_SCHEMA
@@ -44,7 +44,7 @@ def test_reprocessing_replaces_only_corrected_files(spark, tmp_path):
     all_lines = lines.unionByName(correction)
     latest = raw_csv.current_raw_uploads(all_lines)
     jobs.process_uploads(all_lines, latest.join(first, ["object_key", "upload_id"], "left_anti"), processed)
-    after = {(r.source_file, r.line_no): r for r in sinks.read_processed(spark, processed).collect()}
+    after = {(r.source_file, r.line_no): r for r in sinks.read_processed(spark, processed, "parquet").collect()}
     assert not any(k[0] == "raw/2025/05/09/b2/a.csv" for k in after)
     assert [r.upload_id for k, r in after.items() if k[0] == "raw/2025/05/01/a.csv"] == [2]
     untouched = {k: r for k, r in before.items() if k[0] == "raw/2025/05/04/c.csv"}

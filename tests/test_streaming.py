@@ -103,7 +103,7 @@ def test_line_streams_equal_batch(spark, data_root, tmp_path):
     lines = spark.read.schema(CSV_LINES_SCHEMA).parquet(src)
     got_status = read_latest(spark, f"{status[0]}/status")
     assert bag(got_status.collect()) == bag(raw_csv.ingest_status(lines).collect())
-    processed = read_processed(spark, f"{ingest[0]}/processed").select(*PROCESSED_TRIP_COLUMNS)
+    processed = read_processed(spark, f"{ingest[0]}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
     expected = enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*PROCESSED_TRIP_COLUMNS)
     assert bag(processed.collect()) == bag(expected.collect())
 

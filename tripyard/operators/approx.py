@@ -7,7 +7,10 @@ Misra-Gries summary per partition (bounded by `counters` entries whatever the
 data), merged by summing.
 """
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,10 @@ from tripyard.functions.speed import speed_kmh
 from tripyard.functions.time import pickup_date, pickup_hour
 from tripyard.operators.enrich import with_distances
 
+# Tasks receive this module's functions by value, so Python workers need not
+# have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _zero_normalized(c: str):
     """-0.0 and 0.0 are one coordinate value."""

@@ -2,36 +2,28 @@
 
 Trips are first reduced to distinct exact points with their trip counts
 (a partial aggregate, so a stand repeated millions of times becomes one
-weighted point). Each round is one pass over those points: the k centres are
-small literals in the expression, every point takes the centre with the least
-squared degree distance (ties to the lower id), and weighted means give the
-new centres. The points are persisted for the rounds and released after.
+weighted point). Each round is one pass over those points: every task takes
+its points in Arrow batches, assigns each to the centre with the least squared
+degree distance (ties to the lower id) with NumPy, and emits at most k rows of
+partial sums; weighted means of the summed rows give the new centres. Only the
+k centres travel to the tasks and back. The points are persisted for the
+rounds and released after.
 """
 
+import sys
+
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.distance import all_finite
 
-
-def _nearest(centres: list[tuple[float, float]]) -> Column:
-    """1-based id of the centre nearest (x, y), ties to the lower id.
-
-    The centres enter as two array constants. Generated code refers to array
-    constants instead of inlining them, so every round reuses the same compiled
-    code rather than compiling a new expression for new centre values.
-    """
-    cx = F.array(*[F.lit(float(c[0])) for c in centres])
-    cy = F.array(*[F.lit(float(c[1])) for c in centres])
-    x, y = F.col("x"), F.col("y")
-    options = F.transform(
-        F.sequence(F.lit(1), F.lit(len(centres))),
-        lambda i: F.struct(
-            (F.pow(x - F.element_at(cx, i), 2) + F.pow(y - F.element_at(cy, i), 2)).alias("d"), i.alias("id")
-        ),
-    )
-    return F.array_min(options).getField("id")
+# Tasks receive this module's functions by value, so Python workers need not
+# have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def weighted_points(trips: DataFrame) -> DataFrame:
@@ -43,26 +35,59 @@ def weighted_points(trips: DataFrame) -> DataFrame:
     )
 
 
-def _round_stats(points: DataFrame, centres, previous) -> dict:
-    """One pass: per-cluster weight and weighted coordinate sums, and points that changed cluster."""
-    a = points.withColumn("c", _nearest(centres))
-    prev = _nearest(previous) if previous is not None else F.col("c")
-    rows = (
-        a.groupBy("c")
-        .agg(
-            F.sum("w").alias("n"),
-            F.sum(F.col("x") * F.col("w")).alias("sx"),
-            F.sum(F.col("y") * F.col("w")).alias("sy"),
-            F.count_if(F.col("c") != prev).alias("changed"),
-        )
-        .collect()
+_ROUND_SCHEMA = "c int, n double, sx double, sy double, changed long"
+
+
+def _partition_round(batches, centres, previous):
+    """Per-partition sums of one Lloyd round, computed with NumPy over Arrow batches.
+
+    Emits one row per cluster touched in the partition: weight, weighted
+    coordinate sums, and how many points changed cluster since the previous
+    centres (ties go to the lower id, as argmin picks the first minimum).
+    """
+    cx = np.array([c[0] for c in centres])
+    cy = np.array([c[1] for c in centres])
+    px = np.array([c[0] for c in previous]) if previous is not None else None
+    py = np.array([c[1] for c in previous]) if previous is not None else None
+    k = len(centres)
+    n, sx, sy, changed = np.zeros(k), np.zeros(k), np.zeros(k), np.zeros(k, dtype=np.int64)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x, y, w = pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy().astype(float)
+        c = ((x[:, None] - cx[None, :]) ** 2 + (y[:, None] - cy[None, :]) ** 2).argmin(axis=1)
+        n += np.bincount(c, weights=w, minlength=k)
+        sx += np.bincount(c, weights=x * w, minlength=k)
+        sy += np.bincount(c, weights=y * w, minlength=k)
+        if px is not None:
+            p = ((x[:, None] - px[None, :]) ** 2 + (y[:, None] - py[None, :]) ** 2).argmin(axis=1)
+            changed += np.bincount(c, weights=(c != p), minlength=k).astype(np.int64)
+    touched = n > 0
+    yield pd.DataFrame(
+        {
+            "c": (np.arange(k) + 1)[touched].astype("int32"),
+            "n": n[touched],
+            "sx": sx[touched],
+            "sy": sy[touched],
+            "changed": changed[touched],
+        }
     )
+
+
+def _round_stats(points: DataFrame, centres, previous) -> dict:
+    """One pass over the points: per-cluster weight and weighted sums, and points that changed cluster.
+
+    Each task reduces its points to at most k rows; the final sum over clusters
+    is a tiny aggregate.
+    """
+    part = points.mapInPandas(lambda it: _partition_round(it, centres, previous), _ROUND_SCHEMA)
+    rows = part.groupBy("c").agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("changed").alias("changed")).collect()
     stats = {"changed": sum(r["changed"] for r in rows)}
     for i in range(len(centres)):
         stats[f"n{i}"] = stats[f"sx{i}"] = stats[f"sy{i}"] = None
     for r in rows:
         i = r["c"] - 1
-        stats[f"n{i}"], stats[f"sx{i}"], stats[f"sy{i}"] = r["n"], r["sx"], r["sy"]
+        stats[f"n{i}"], stats[f"sx{i}"], stats[f"sy{i}"] = int(round(r["n"])), r["sx"], r["sy"]
     return stats
 
 

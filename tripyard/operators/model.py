@@ -64,9 +64,17 @@ def split_by_date(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFra
     return train, test
 
 
-def fit_duration_model(train: DataFrame, max_iter: int = 40, max_depth: int = 6, seed: int = 7) -> PipelineModel:
-    """Fit the feature assembly and boosted trees on training trips."""
+def fit_duration_model(train: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+    """Fit the feature assembly and boosted trees on training trips.
+
+    Tree training makes many passes over its (cached) input, one task per
+    partition, so an input with fewer partitions than the cluster has cores is
+    spread out first.
+    """
     f = duration_features(train).withColumn("label", F.log1p(F.col("trip_duration").cast("double")))
+    cores = f.sparkSession.sparkContext.defaultParallelism
+    if f.rdd.getNumPartitions() < cores:
+        f = f.repartition(cores)
     assembler = VectorAssembler(inputCols=feature_names(f), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(f)

@@ -34,12 +34,14 @@ def distance_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current upload of every raw CSV key, parsed, enriched and stored per source file."""
     root = new_work_dir(spark, "enrichment")
     processed = jobs.run_enrichment(read_csv_lines(spark, data_dir), root)
-    return jobs.processed_report(sinks.read_processed(spark, processed))
+    return jobs.processed_report(sinks.read_processed(spark, processed, "parquet"))
 
 
 def processed_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips stored as headed CSV per source file, read back from storage."""
-    return distance_enrichment_job(spark, data_dir)
+    root = new_work_dir(spark, "processed-csv")
+    processed = jobs.run_enrichment(read_csv_lines(spark, data_dir), root, "csv")
+    return jobs.processed_report(sinks.read_processed(spark, processed, "csv"))
 
 
 def reprocess_corrected_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def reprocess_corrected_file(spark: SparkSession, data_dir: str) -> DataFrame:
     corrected = latest.join(first, ["object_key", "upload_id"], "left_anti")
     jobs.process_uploads(lines, corrected, processed)
     cols = ["source_file", "line_no", "upload_id"] + jobs.PROCESSED_TRIP_COLUMNS[2:]
-    return sinks.read_processed(spark, processed).select(*cols)
+    return sinks.read_processed(spark, processed, "parquet").select(*cols)
 
 
 def aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:

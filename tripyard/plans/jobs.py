@@ -70,7 +70,7 @@ def enriched_uploads(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     return enrich_distances(parsed).withColumnRenamed("object_key", "source_file")
 
 
-def process_uploads(lines: DataFrame, uploads: DataFrame, processed_path: str) -> None:
+def process_uploads(lines: DataFrame, uploads: DataFrame, processed_path: str, fmt: str = "parquet") -> None:
     """Parse, enrich and store the listed uploads, replacing each file's earlier output.
 
     A listed upload that yields no rows (only a header, or a required column
@@ -78,20 +78,24 @@ def process_uploads(lines: DataFrame, uploads: DataFrame, processed_path: str) -
     """
     rows = enriched_uploads(lines, uploads)
     files = uploads.select(F.col("object_key").alias("source_file"), "upload_id")
-    write_processed(processed_rows(rows, files), processed_path)
+    write_processed(processed_rows(rows, files), processed_path, fmt)
 
 
-def run_enrichment(lines: DataFrame, root: str) -> str:
-    """Process the current upload of every raw CSV key and record per-upload status."""
+def run_enrichment(lines: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Process the current upload of every raw CSV key and record per-upload status.
+
+    The processed zone is Parquet by default, so later jobs get column pruning
+    and pushed-down filters; `fmt="csv"` writes headed CSV instead.
+    """
     processed = f"{root}/processed"
-    process_uploads(lines, raw_csv.current_raw_uploads(lines), processed)
+    process_uploads(lines, raw_csv.current_raw_uploads(lines), processed, fmt)
     raw_csv.ingest_status(lines).write.mode("overwrite").parquet(f"{root}/status/ingest_status")
     return processed
 
 
-def processed_trips(spark: SparkSession, processed_path: str) -> DataFrame:
-    """Processed trips in report layout, with trip_id for the id column."""
-    return read_processed(spark, processed_path)
+def processed_trips(spark: SparkSession, processed_path: str, fmt: str = "parquet") -> DataFrame:
+    """Processed trips as stored, marker rows dropped."""
+    return read_processed(spark, processed_path, fmt)
 
 
 def as_trips(processed: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def run_full_refresh(lines: DataFrame, root: str, database: str) -> dict[str, st
     """Raw lines to processed trips to all nine result tables, registered in `database`."""
     spark = lines.sparkSession
     processed = run_enrichment(lines, root)
-    trips = as_trips(read_processed(spark, processed)).drop("haversine_distance", "manhattan_distance")
+    trips = as_trips(read_processed(spark, processed, "parquet")).drop("haversine_distance", "manhattan_distance")
     paths = run_aggregations(trips, root)
     paths.update(run_analysis(trips, root))
     register_results(spark, paths, database, f"{root}/catalog/{database}.db")

@@ -118,7 +118,7 @@ def streaming_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_arrival_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-file-ingest")
     _run(upload_streams.stream_file_ingest(read_stream(spark, data_dir, "trip_csv_lines"), out, ckpt))
-    return read_processed(spark, f"{out}/processed").select(*PROCESSED_TRIP_COLUMNS)
+    return read_processed(spark, f"{out}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

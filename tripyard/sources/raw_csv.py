@@ -90,8 +90,7 @@ def bound_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     body = lines.where((F.col("line_no") > 1) & ~is_blank("line")).select(
         "upload_id", "line_no", split_fields("line").alias("fields")
     )
-    h = headers.drop("object_key", "uploaded_at") if "object_key" in headers.columns else headers
-    joined = body.join(h, "upload_id")
+    joined = body.join(headers, "upload_id")
     raw = {f"raw_{c}": _field(F.col("fields"), F.col(f"pos_{c}")) for c in CSV_TRIP_COLUMNS}
     return joined.withColumns(raw).withColumn("malformed", F.size("fields") != F.col("header_width"))
 
@@ -123,9 +122,7 @@ def parse_trip_lines(lines: DataFrame, keep_extra: bool = False) -> DataFrame:
     """
     cleaned = raw_upload_lines(lines)
     headers = upload_headers(cleaned).where("header_ok")
-    bound = bound_data_lines(cleaned, headers.select("upload_id", *_header_cols(keep_extra)))
-    meta = headers.select("upload_id", "object_key", "uploaded_at")
-    out = bound.join(meta, "upload_id")
+    out = bound_data_lines(cleaned, headers.select("upload_id", "object_key", "uploaded_at", *_header_cols(keep_extra)))
     cols = [F.col("object_key"), F.col("upload_id"), F.col("line_no")] + typed_columns()
     if keep_extra:
         cols += [F.col("uploaded_at"), extra_columns_json().alias("extra_columns")]
@@ -155,8 +152,11 @@ def ingest_status(lines: DataFrame) -> DataFrame:
     columns and dropoff_datetime that fail to parse; it is NULL on error.
     """
     cleaned = raw_upload_lines(lines)
+    is_data = (F.col("line_no") > 1) & ~is_blank("line")
     uploads = cleaned.groupBy("upload_id").agg(
-        F.first("object_key").alias("source_file"), F.first("uploaded_at").alias("uploaded_at")
+        F.first("object_key").alias("source_file"),
+        F.first("uploaded_at").alias("uploaded_at"),
+        F.count_if(is_data).alias("data_rows"),
     )
     headers = upload_headers(cleaned)
     bound = bound_data_lines(cleaned, headers.select("upload_id", "header_width", *[f"pos_{c}" for c in CSV_TRIP_COLUMNS]))
@@ -169,21 +169,17 @@ def ingest_status(lines: DataFrame) -> DataFrame:
         F.count_if("malformed").alias("malformed_rows"),
         F.sum(bad).cast("bigint").alias("unparseable_values"),
     )
-    # Data lines are counted independently of the header, so an upload with no
-    # line 1 still reports its rows.
-    data_rows = (
-        cleaned.where((F.col("line_no") > 1) & ~is_blank("line")).groupBy("upload_id").agg(F.count("*").alias("data_rows"))
-    )
+    # Data lines are counted per upload independently of the header, so an
+    # upload with no line 1 still reports its rows.
     ok = F.coalesce(F.col("header_ok"), F.lit(False))
     return (
         uploads.join(headers.select("upload_id", "header_ok"), "upload_id", "left")
-        .join(data_rows, "upload_id", "left")
         .join(per_upload, "upload_id", "left")
         .select(
             "upload_id",
             "source_file",
             "uploaded_at",
-            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+            F.col("data_rows").cast("bigint").alias("data_rows"),
             F.coalesce("malformed_rows", F.lit(0)).cast("bigint").alias("malformed_rows"),
             F.when(ok, F.coalesce("unparseable_values", F.lit(0))).cast("bigint").alias("unparseable_values"),
             F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
