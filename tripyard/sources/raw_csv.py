@@ -41,13 +41,15 @@ def is_raw_csv_key(key="object_key") -> Column:
 def raw_upload_lines(lines: DataFrame) -> DataFrame:
     """Lines of raw CSV uploads, one row per (upload_id, line_no), cleaned.
 
-    Repeated deliveries of a line are equal in every column, so any copy may
-    stand for them; the partial aggregate drops copies before the shuffle.
+    Repeated deliveries of a line are equal in every column, so removing exact
+    copies keeps one per (upload_id, line_no). Grouping on the whole row keeps
+    it a hash aggregate (no per-key text buffer to sort), and the partial
+    aggregate drops copies before the shuffle.
     """
     return (
         lines.where(is_raw_csv_key("object_key"))
         .select("object_key", "upload_id", "uploaded_at", "line_no", "line")
-        .dropDuplicates(["upload_id", "line_no"])
+        .distinct()
         .withColumn("line", clean_line("line"))
     )
 
@@ -153,10 +155,8 @@ def ingest_status(lines: DataFrame) -> DataFrame:
     """
     cleaned = raw_upload_lines(lines)
     is_data = (F.col("line_no") > 1) & ~is_blank("line")
-    uploads = cleaned.groupBy("upload_id").agg(
-        F.first("object_key").alias("source_file"),
-        F.first("uploaded_at").alias("uploaded_at"),
-        F.count_if(is_data).alias("data_rows"),
+    uploads = cleaned.groupBy("upload_id", F.col("object_key").alias("source_file"), "uploaded_at").agg(
+        F.count_if(is_data).alias("data_rows")
     )
     headers = upload_headers(cleaned)
     bound = bound_data_lines(cleaned, headers.select("upload_id", "header_width", *[f"pos_{c}" for c in CSV_TRIP_COLUMNS]))
