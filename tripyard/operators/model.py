@@ -4,7 +4,7 @@ Features come from pickup time, place, both distances, vendor and passengers;
 the duration and dropoff time are never used. Missing or non-finite inputs
 become a sentinel value plus a missing flag, so every row gets a prediction.
 The model predicts log(1 + seconds), so its squared error is the squared log
-error the fit is judged by.
+error that measures the fit.
 """
 
 import datetime as dt
