@@ -120,3 +120,22 @@ def test_inventory_stream_ignores_order_and_redelivery(spark, data_root, tmp_pat
     got = notifications.inventory_from_state(read_latest(spark, out))
     events = spark.read.schema(UPLOAD_EVENTS_SCHEMA).parquet(src)
     assert bag(got.collect()) == bag(notifications.upload_inventory(events).collect())
+
+
+def test_refresh_on_arrival_equals_batch_over_processed_trips(spark, data_root):
+    from tripyard.plans import batch_jobs, streams
+    from tripyard.plans.jobs import as_trips
+
+    data_dir = os.path.join(data_root, "odd")
+    got = streams.refresh_on_arrival(spark, data_dir)
+    processed = as_trips(batch_jobs.distance_enrichment_job(spark, data_dir))
+    assert bag(got.collect()) == bag(reports.daily_stats(processed).collect())
+
+
+def test_file_arrival_ingest_equals_enrichment_job(spark, data_root):
+    from tripyard.plans import batch_jobs, streams
+
+    data_dir = os.path.join(data_root, "odd")
+    a = streams.file_arrival_ingest(spark, data_dir)
+    b = batch_jobs.distance_enrichment_job(spark, data_dir)
+    assert bag(a.collect()) == bag(b.collect())
