@@ -74,8 +74,7 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_all(spark: SparkSession, data_dir: str, database: str) -> tuple[str, dict[str, str]]:
     root = new_work_dir(spark, "results")
     trips = current_trips(read_trips(spark, data_dir))
-    paths = jobs.run_aggregations(trips, root)
-    paths.update(jobs.run_analysis(trips, root))
+    paths = jobs.run_all_results(trips, root)
     sinks.register_results(spark, paths, database, f"{root}/catalog/{database}.db")
     return root, paths
 

@@ -19,6 +19,7 @@ from tripyard.sources.sinks import (
     stored_row_counts,
     write_processed,
     write_results,
+    write_tables,
 )
 
 # Result tables of the aggregation job (vendor 1 only) and of the analysis job (all vendors).
@@ -63,6 +64,13 @@ def run_analysis(trips: DataFrame, root: str) -> dict[str, str]:
     return write_results(analysis_tables(trips), f"{root}/analysis")
 
 
+def run_all_results(trips: DataFrame, root: str, vendor_id: int | None = 1) -> dict[str, str]:
+    """Replace all nine result tables (aggregations/ and analysis/) in one concurrent batch of jobs."""
+    tables = {name: (df, f"{root}/aggregations/{name}") for name, df in aggregation_tables(trips, vendor_id).items()}
+    tables.update({name: (df, f"{root}/analysis/{name}") for name, df in analysis_tables(trips).items()})
+    return write_tables(tables)
+
+
 def enriched_uploads(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Parsed and enriched rows of the listed uploads (object_key, upload_id)."""
     chosen = lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
@@ -108,8 +116,7 @@ def run_full_refresh(lines: DataFrame, root: str, database: str) -> dict[str, st
     spark = lines.sparkSession
     processed = run_enrichment(lines, root)
     trips = as_trips(read_processed(spark, processed, "parquet")).drop("haversine_distance", "manhattan_distance")
-    paths = run_aggregations(trips, root)
-    paths.update(run_analysis(trips, root))
+    paths = run_all_results(trips, root)
     register_results(spark, paths, database, f"{root}/catalog/{database}.db")
     return paths
 
