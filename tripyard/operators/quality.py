@@ -94,3 +94,40 @@ def quarantine_invalid_trips(trips: DataFrame, clean_path: str, quarantine_path:
     clean.write.mode("overwrite").parquet(clean_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
+
+
+def trip_quality_by_file(trips: DataFrame, tolerance_seconds: float = 1.0) -> DataFrame:
+    """Per upload of each batch file: rows, failing rows per check, rows with any issue, and
+    whether the upload is the file's current one.
+
+    Lets a corrected re-upload be compared with the version it replaces. Rows
+    are grouped on every column first (copies combine map-side), then summed
+    per upload, as in `trip_quality_report`.
+    """
+    from tripyard.operators.versions import current_upload_ids
+
+    per_row = trips.groupBy(*trips.columns).agg(F.count("*").alias("_copies"))
+    checks = _row_checks(tolerance_seconds)
+    t = with_distances(per_row)
+    copies = F.col("_copies")
+    any_issue = None
+    for cond in checks.values():
+        c = F.coalesce(cond, F.lit(False))
+        any_issue = c if any_issue is None else any_issue | c
+    per_upload = t.groupBy("source_file", "upload_id").agg(
+        F.max("ingested_at").alias("ingested_at"),
+        F.sum(copies).alias("total_rows"),
+        *[F.sum(F.when(cond, copies).otherwise(0)).alias(name) for name, cond in checks.items()],
+        F.sum(copies - 1).alias("repeated_row"),
+        F.sum(F.when(any_issue, copies).otherwise(0)).alias("rows_with_issue"),
+    )
+    current = current_upload_ids(trips).withColumn("is_current", F.lit(True))
+    out = per_upload.join(current, ["source_file", "upload_id"], "left")
+    counts = ["total_rows"] + QUALITY_CHECKS + ["rows_with_issue"]
+    return out.select(
+        "source_file",
+        "upload_id",
+        "ingested_at",
+        F.coalesce("is_current", F.lit(False)).alias("is_current"),
+        *[F.col(c).cast("bigint").alias(c) for c in counts],
+    )

@@ -191,3 +191,7 @@ def passenger_vendor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.vendor_daily_share(read_trips(spark, data_dir))
+
+
+def trip_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trip_quality_by_file(read_trips(spark, data_dir))
