@@ -112,3 +112,33 @@ def test_inferred_scan_reads_every_current_file(spark, data_root):
         .count()
     )
     assert df.count() == data_lines
+
+
+def test_csv_files_on_storage_parse_like_landed_lines(spark, tmp_path):
+    """Made-up raw files written to a folder parse exactly as their landed lines do."""
+    from tripyard.sources.csv_files import raw_lines_from_files
+
+    rows = made_up_lines()
+    files = {}
+    for key, uid, _, line_no, text in sorted(set(rows), key=lambda r: (r[1], r[3])):
+        files.setdefault((key, uid), []).append(text)
+    root = tmp_path / "zone"
+    latest = {}
+    for (key, uid), texts in files.items():
+        latest[key] = max(latest.get(key, 0), uid)
+    for (key, uid), texts in files.items():
+        if latest[key] == uid:
+            target = root / key
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(("\n".join(texts) + "\n").encode("utf-8"))
+    from_files = raw_lines_from_files(spark, str(root))
+    keys = {r.object_key for r in from_files.select("object_key").distinct().collect()}
+    assert keys == {k for k in latest if k.endswith(".csv")}
+    parsed = raw_csv.parse_trip_lines(from_files).drop("upload_id")
+    landed = spark.createDataFrame(rows, CSV_LINES_SCHEMA).join(
+        spark.createDataFrame([(k, u) for k, u in latest.items()], "object_key string, upload_id bigint"),
+        ["object_key", "upload_id"],
+        "left_semi",
+    )
+    expected = raw_csv.parse_trip_lines(landed).drop("upload_id")
+    assert bag(parsed.collect()) == bag(expected.collect())

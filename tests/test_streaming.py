@@ -139,3 +139,39 @@ def test_file_arrival_ingest_equals_enrichment_job(spark, data_root):
     a = streams.file_arrival_ingest(spark, data_dir)
     b = batch_jobs.distance_enrichment_job(spark, data_dir)
     assert bag(a.collect()) == bag(b.collect())
+
+
+def test_raw_files_arriving_in_a_folder_stream_like_batch(spark, tmp_path):
+    """Made-up raw files land in two arrivals; the processed zone holds every file's parsed rows.
+
+    Spark's file source reads each path once, so a file rewritten in place is
+    not seen again; in-place corrections go through the batch correction job.
+    """
+    import time
+
+    from tripyard.plans.jobs import enriched_uploads
+    from tripyard.sources.csv_files import raw_lines_from_files, stream_raw_lines_from_files
+
+    header = (
+        "id,vendor_id,pickup_datetime,dropoff_datetime,passenger_count,pickup_longitude,pickup_latitude,"
+        "dropoff_longitude,dropoff_latitude,store_and_fwd_flag,trip_duration"
+    )
+    zone = tmp_path / "zone"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def land(key, rows):
+        path = zone / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join([header] + rows) + "\n")
+
+    land("raw/2025/05/01/a.csv", ["t1,1,2025-05-01 08:00:00,,1,-74.0,40.7,-74.0,40.8,N,600"])
+    land("raw/2025/05/02/b.csv", ["t2,2,2025-05-02 09:00:00,,2,-73.9,40.7,-73.9,40.75,N,300"])
+    _run(upload_streams.stream_file_ingest(stream_raw_lines_from_files(spark, str(zone)), out, ckpt))
+    time.sleep(1.1)
+    land("raw/2025/05/03/a.csv", ["t1,1,2025-05-01 08:00:00,,1,-74.0,40.7,-74.0,40.9,N,700", "t3,1,2025-05-01 09:00:00,,1,1,2,3,4,N,5"])
+    _run(upload_streams.stream_file_ingest(stream_raw_lines_from_files(spark, str(zone)), out, ckpt))
+    got = read_processed(spark, f"{out}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
+    lines = raw_lines_from_files(spark, str(zone))
+    expected = enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*PROCESSED_TRIP_COLUMNS)
+    assert bag(got.collect()) == bag(expected.collect())
+    assert got.where("source_file = 'raw/2025/05/03/a.csv'").count() == 2
