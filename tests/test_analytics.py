@@ -86,10 +86,8 @@ def test_misra_gries_bounded_and_undercounting():
     rng = np.random.default_rng(3)
     x = np.concatenate([np.zeros(5000), rng.integers(0, 10**6, 20000).astype(float)])
     batches = [pd.DataFrame({"x": x[i : i + 1000], "y": 0.0}) for i in range(0, len(x), 1000)]
-    out = pd.concat(list(approx.misra_gries_partition(iter(batches), 50)))
-    items = out[~out.is_total]
+    items = pd.concat(list(approx.misra_gries_partition(iter(batches), 50)))
     assert len(items) <= 50
-    assert out[out.is_total].n.iloc[0] == len(x)
     zero = items[items.x == 0.0].n.iloc[0]
     assert 5000 - len(x) / 51 <= zero <= 5000
 

@@ -60,7 +60,7 @@ def approx_distinct_pickup_points_daily(
     )
 
 
-def approx_distinct_trips(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_trips(trips: DataFrame, rsd: float = 0.007) -> DataFrame:
     """One row: exact row count and an HLL estimate of distinct trip ids."""
     return trips.agg(
         F.count("*").alias("total_rows"), F.approx_count_distinct("trip_id", rsd).alias("distinct_trip_ids")
@@ -96,7 +96,6 @@ _SUMMARY_SCHEMA = T.StructType(
         T.StructField("x", T.DoubleType()),
         T.StructField("y", T.DoubleType()),
         T.StructField("n", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
     ]
 )
 
@@ -107,32 +106,21 @@ def misra_gries_partition(batches, counters: int):
     Each Arrow batch is counted exactly, merged into the running summary, and
     the merged counts are reduced by the (counters+1)-th largest count, dropping
     those that reach zero. Every estimate then undercounts by at most
-    rows / (counters + 1). The partition's row total is emitted as a last row.
+    rows / (counters + 1). A pair is keyed as one complex number (x + iy), so
+    counting and merging use a flat hash index.
     """
     summary = pd.Series(dtype="int64")
-    total = 0
     for pdf in batches:
-        total += len(pdf)
         if pdf.empty:
             continue
-        counts = pdf.groupby(["x", "y"], sort=False).size()
+        keys = pdf["x"].to_numpy(dtype="float64") + 1j * pdf["y"].to_numpy(dtype="float64")
+        counts = pd.Series(keys).value_counts(sort=False)
         summary = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
         if len(summary) > counters:
             cut = summary.nlargest(counters + 1).iloc[-1]
             summary = summary[summary > cut] - cut
-    if not summary.empty:
-        idx = summary.index
-        yield pd.DataFrame(
-            {
-                "x": idx.get_level_values(0).astype("float64"),
-                "y": idx.get_level_values(1).astype("float64"),
-                "n": summary.to_numpy().astype("int64"),
-                "is_total": False,
-            }
-        )
-    yield pd.DataFrame({"x": [None], "y": [None], "n": [total], "is_total": [True]}).astype(
-        {"x": "float64", "y": "float64", "n": "int64"}
-    )
+    keys = summary.index.to_numpy(dtype="complex128")
+    yield pd.DataFrame({"x": keys.real, "y": keys.imag, "n": summary.to_numpy(dtype="int64")})
 
 
 def approx_top_pickup_locations(
@@ -151,10 +139,9 @@ def approx_top_pickup_locations(
         _zero_normalized("pickup_longitude").alias("x"), _zero_normalized("pickup_latitude").alias("y")
     )
     summaries = pts.mapInPandas(lambda it: misra_gries_partition(it, counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "x", "y").agg(F.sum("n").alias("n"))
-    # N is one number; reading it back lets the filter compare against a literal.
-    total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
-    cut = (report_share - error_share) * total
-    return merged.where(~F.col("is_total") & (F.col("n") >= F.lit(cut))).select(
+    merged = summaries.groupBy("x", "y").agg(F.sum("n").alias("n"))
+    # N is one number, counted in the JVM; the filter then compares with a literal.
+    cut = (report_share - error_share) * pts.count()
+    return merged.where(F.col("n") >= F.lit(cut)).select(
         F.col("x").alias("pickup_longitude"), F.col("y").alias("pickup_latitude"), F.col("n").alias("trips")
     )
