@@ -175,3 +175,21 @@ def test_raw_files_arriving_in_a_folder_stream_like_batch(spark, tmp_path):
     expected = enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*PROCESSED_TRIP_COLUMNS)
     assert bag(got.collect()) == bag(expected.collect())
     assert got.where("source_file = 'raw/2025/05/03/a.csv'").count() == 2
+
+
+def test_refresh_on_arrival_tables_equal_batch_tables(spark, data_root):
+    """All four tables rebuilt from per-file partials equal the batch job over processed trips."""
+    from tripyard.plans import batch_jobs, jobs
+    from tripyard.plans.jobs import as_trips
+    from tripyard.sources.tables import read_csv_lines
+    from tripyard.workspace import new_work_dir
+
+    data_dir = os.path.join(data_root, "odd")
+    root = new_work_dir(spark, "refresh-test")
+    events = spark.readStream.schema(UPLOAD_EVENTS_SCHEMA).option("pathGlobFilter", "upload_events.parquet").parquet(data_dir)
+    _run(upload_streams.stream_refresh_on_arrival(events, read_csv_lines(spark, data_dir), root, f"{root}/ckpt"))
+    trips = as_trips(batch_jobs.distance_enrichment_job(spark, data_dir))
+    expected = jobs.aggregation_tables(trips)
+    for name, df in expected.items():
+        got = spark.read.parquet(f"{root}/aggregations/{name}")
+        assert bag(got.collect()) == bag(df.collect()), name
