@@ -62,7 +62,7 @@ def split(line):
 
 
 def missing(v):
-    return v is None or v.strip().upper() in MISSING
+    return v is None or v.strip(" ").upper() in MISSING
 
 
 def _int(text):
