@@ -165,3 +165,33 @@ def test_forecast_covers_next_week(spark, data_root):
     assert all(r.predicted_trips >= 0 and not math.isnan(r.predicted_trips) for r in f)
     last = trips.agg(F.max("pickup_datetime")).first()[0]
     assert min(r.forecast_hour for r in f).date() > last.date()
+
+
+def test_forecast_backtest_beats_flat_mean(spark, data_root):
+    """Forecast the week after a cut-off from earlier trips; compare with what happened."""
+    import datetime as dt
+
+    from tripyard.functions.time import hour_start
+
+    trips = versions.current_trips(read_trips(spark, os.path.join(data_root, "sf0.1")))
+    cut = dt.datetime(2025, 6, 1)
+    history = trips.where(F.col("pickup_datetime") < F.lit(cut).cast("timestamp_ntz"))
+    fc = {r.forecast_hour: r.predicted_trips for r in forecast.hourly_demand_forecast(history).collect()}
+    start = min(fc)
+    end = start + dt.timedelta(days=7)
+    actual_rows = (
+        trips.where(
+            (F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
+            & (F.col("pickup_datetime") < F.lit(end).cast("timestamp_ntz"))
+        )
+        .groupBy(hour_start().alias("h"))
+        .count()
+        .collect()
+    )
+    actual = {r.h: r["count"] for r in actual_rows}
+    hours = sorted(fc)
+    # A flat forecast from the same history: its mean hourly volume.
+    flat = sum(fc.values()) / len(hours)
+    ours = sum(abs(fc[h] - actual.get(h, 0)) for h in hours) / len(hours)
+    naive = sum(abs(flat - actual.get(h, 0)) for h in hours) / len(hours)
+    assert ours < naive, (ours, naive)

@@ -1,9 +1,11 @@
-"""Hourly demand forecast from past pickup volumes (seasonal weekly average).
+"""Hourly demand forecast from past pickup volumes.
 
-The forecast for an hour of a coming day is the mean pickup count of the same
-weekday and hour over the last `weeks` full weeks of history, hours without
-pickups counting zero. The history is aggregated to one row per hour before
-anything else, so the work after the first aggregate is tiny.
+Forecast for an hour of a coming day = mean daily pickups over the last
+`weeks` weeks × the share of pickups that fall in that hour of day over the
+same weeks. Daily volume in landed data is bursty (whole batch files arrive
+or not), so the level is averaged over every day of the window, while the
+hour-of-day profile, which is stable, shapes it. The history is first
+aggregated to one row per hour, so all later work is tiny.
 """
 
 import datetime as dt
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.time import day_of_week, hour_start, pickup_hour
 
 
-def hourly_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
+def hourly_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int = 8) -> DataFrame:
     """Predicted pickups for each hour of the `horizon_days` days after the last pickup day."""
     spark = trips.sparkSession
     hourly = (
@@ -30,10 +32,11 @@ def hourly_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int =
     end = dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
     start = end - dt.timedelta(weeks=weeks)
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    profile = (
-        hourly.where((F.col("hour") >= lo) & (F.col("hour") < hi))
-        .groupBy(day_of_week("hour").alias("day_of_week"), pickup_hour("hour").alias("pickup_hour"))
-        .agg((F.sum("trips") / F.lit(float(weeks))).alias("predicted_trips"))
+    days = float(7 * weeks)
+    window = hourly.where((F.col("hour") >= lo) & (F.col("hour") < hi))
+    # Mean pickups per day in each hour of day = daily level x that hour's share.
+    profile = window.groupBy(pickup_hour("hour").alias("pickup_hour")).agg(
+        (F.sum("trips") / F.lit(days)).alias("predicted_trips")
     )
     future = spark.range(horizon_days * 24).select(
         (hi + F.make_dt_interval(hours=F.col("id").cast("int"))).cast("timestamp_ntz").alias("forecast_hour")
@@ -41,7 +44,7 @@ def hourly_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int =
     future = future.withColumns(
         {"day_of_week": day_of_week("forecast_hour"), "pickup_hour": pickup_hour("forecast_hour")}
     )
-    return future.join(profile, ["day_of_week", "pickup_hour"], "left").select(
+    return future.join(profile, ["pickup_hour"], "left").select(
         "forecast_hour",
         "day_of_week",
         "pickup_hour",
