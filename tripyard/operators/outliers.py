@@ -14,9 +14,6 @@ from tripyard.functions.time import elapsed_seconds
 from tripyard.operators.enrich import with_distances
 from tripyard.operators.reports import HIGH_RATIO, ROUTE_MIN_KM, SLOW_SECONDS_PER_KM
 
-PACE_COLUMNS = ["trip_duration", "haversine_distance", "manhattan_distance", "seconds_per_km"]
-
-
 def trip_pace(trips: DataFrame) -> DataFrame:
     """Duration, both distances and seconds per km of every trip that moved."""
     t = with_distances(trips)

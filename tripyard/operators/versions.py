@@ -10,7 +10,7 @@ operator gathers a whole file or a whole trip id into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.schema import TRIP_COLUMNS, TRIP_VALUE_COLUMNS
+from tripyard.schema import TRIP_VALUE_COLUMNS
 
 
 def current_upload_ids(trips: DataFrame, key: str = "source_file", stamp: str = "ingested_at") -> DataFrame:
@@ -103,7 +103,6 @@ def conflicting_trip_versions(trips: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "TRIP_COLUMNS",
     "conflicting_trip_versions",
     "current_trips",
     "current_upload_ids",

@@ -6,7 +6,6 @@ checkpoint root, and returns a DataFrame read back from what it stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.operators.versions import current_trips
 from tripyard.plans import jobs

@@ -130,9 +130,11 @@ __all__ = [
     "ANALYSIS_TABLES",
     "aggregation_tables",
     "analysis_tables",
+    "enriched_uploads",
     "process_uploads",
     "processed_trips",
     "run_aggregations",
+    "run_all_results",
     "run_analysis",
     "run_enrichment",
     "run_full_refresh",

@@ -7,16 +7,15 @@ checkpoint live in a fresh folder of the session's checkpoint root.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.operators.notifications import inventory_from_state
 from tripyard.plans.jobs import PROCESSED_TRIP_COLUMNS
 from tripyard.schema import TRIP_COLUMNS
 from tripyard.sources.sinks import read_processed
-from tripyard.sources.tables import TABLE_SCHEMAS, read_csv_lines, read_table
+from tripyard.sources.tables import TABLE_SCHEMAS, read_csv_lines
 from tripyard.streaming import trips as trip_streams
 from tripyard.streaming import uploads as upload_streams
-from tripyard.streaming.publish import read_latest, read_log
+from tripyard.streaming.publish import read_latest
 from tripyard.workspace import new_work_dir
 
 # Files older than the newest one are still read: backfilled uploads keep old times.
@@ -133,5 +132,3 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
             [], "pickup_date date, total_trips bigint, average_trip_duration_seconds double, total_distance_km double"
         )
 
-
-__all__ = ["F", "read_log", "read_table"]
