@@ -135,6 +135,9 @@ def test_csv_files_on_storage_parse_like_landed_lines(spark, tmp_path):
     keys = {r.object_key for r in from_files.select("object_key").distinct().collect()}
     assert keys == {k for k in latest if k.endswith(".csv")}
     parsed = raw_csv.parse_trip_lines(from_files).drop("upload_id")
+    from tripyard.sources.csv_files import read_raw_trips
+
+    assert bag(read_raw_trips(spark, str(root)).drop("upload_id").collect()) == bag(parsed.collect())
     landed = spark.createDataFrame(rows, CSV_LINES_SCHEMA).join(
         spark.createDataFrame([(k, u) for k, u in latest.items()], "object_key string, upload_id bigint"),
         ["object_key", "upload_id"],
