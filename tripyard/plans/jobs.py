@@ -95,9 +95,18 @@ def run_enrichment(lines: DataFrame, root: str, fmt: str = "parquet") -> str:
     The processed zone is Parquet by default, so later jobs get column pruning
     and pushed-down filters; `fmt="csv"` writes headed CSV instead.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     processed = f"{root}/processed"
-    process_uploads(lines, raw_csv.current_raw_uploads(lines), processed, fmt)
-    raw_csv.ingest_status(lines).write.mode("overwrite").parquet(f"{root}/status/ingest_status")
+    status = raw_csv.ingest_status(lines)
+    # The two outputs are independent Spark jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(process_uploads, lines, raw_csv.current_raw_uploads(lines), processed, fmt),
+            pool.submit(lambda: status.write.mode("overwrite").parquet(f"{root}/status/ingest_status")),
+        ]
+        for job in jobs:
+            job.result()
     return processed
 
 
