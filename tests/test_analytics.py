@@ -195,3 +195,21 @@ def test_forecast_backtest_beats_flat_mean(spark, data_root):
     ours = sum(abs(fc[h] - actual.get(h, 0)) for h in hours) / len(hours)
     naive = sum(abs(flat - actual.get(h, 0)) for h in hours) / len(hours)
     assert ours < naive, (ours, naive)
+
+
+def test_forecast_matches_brute_force_formula(spark, data_root):
+    import datetime as dt
+
+    import pandas as pd
+
+    trips = read_trips(spark, os.path.join(data_root, "sf0.01"))
+    got = {r.forecast_hour: r.predicted_trips for r in forecast.hourly_demand_forecast(trips, 7, 8).collect()}
+    pdf = pq.read_table(os.path.join(data_root, "sf0.01", "taxi_trips.parquet"), columns=["pickup_datetime"]).to_pandas()
+    ts = pd.to_datetime(pdf.pickup_datetime.dropna())
+    end = pd.Timestamp(ts.max().date()) + pd.Timedelta(days=1)
+    window = ts[(ts >= end - pd.Timedelta(weeks=8)) & (ts < end)]
+    per_hour = window.dt.hour.value_counts() / (7 * 8)
+    for h in range(7 * 24):
+        at = (end + pd.Timedelta(hours=h)).to_pydatetime()
+        assert got[at] == pytest.approx(per_hour.get(at.hour, 0.0), rel=1e-12)
+    assert min(got) == end.to_pydatetime() and isinstance(min(got), dt.datetime)
