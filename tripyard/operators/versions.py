@@ -19,9 +19,24 @@ def current_upload_ids(trips: DataFrame, key: str = "source_file", stamp: str =
     return uploads.groupBy(key).agg(F.max(F.struct(stamp, "upload_id")).getField("upload_id").alias("upload_id"))
 
 
+def superseded_uploads(trips: DataFrame, key: str = "source_file", stamp: str = "ingested_at") -> DataFrame:
+    """(key, upload_id) of every upload that a later upload of the same key replaced."""
+    uploads = trips.groupBy(key, "upload_id").agg(F.max(stamp).alias(stamp))
+    current = uploads.groupBy(key).agg(
+        F.max(F.struct(stamp, "upload_id")).getField("upload_id").alias("upload_id")
+    )
+    return uploads.join(current, [key, "upload_id"], "left_anti").select(key, "upload_id")
+
+
 def current_trips(trips: DataFrame) -> DataFrame:
-    """Rows of each source file's current upload; repeats inside it are kept."""
-    return trips.join(current_upload_ids(trips), ["source_file", "upload_id"], "left_semi").select(*trips.columns)
+    """Rows of each source file's current upload; repeats inside it are kept.
+
+    Rows are kept by excluding superseded uploads rather than by matching
+    current ones: re-uploads are few, so that side stays small enough for
+    adaptive execution to broadcast, and the trips are filtered where they are
+    read instead of being shuffled to meet a per-file table.
+    """
+    return trips.join(superseded_uploads(trips), ["source_file", "upload_id"], "left_anti").select(*trips.columns)
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -103,6 +118,7 @@ def conflicting_trip_versions(trips: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "superseded_uploads",
     "conflicting_trip_versions",
     "current_trips",
     "current_upload_ids",

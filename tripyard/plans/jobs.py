@@ -71,24 +71,36 @@ def run_all_results(trips: DataFrame, root: str, vendor_id: int | None = 1) -> d
     return write_tables(tables)
 
 
+def enriched_lines(lines: DataFrame) -> DataFrame:
+    """Parsed and enriched rows of every upload present in `lines`."""
+    parsed = raw_csv.parse_trip_lines(lines, keep_extra=True)
+    return enrich_distances(parsed).withColumnRenamed("object_key", "source_file")
+
+
 def enriched_uploads(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Parsed and enriched rows of the listed uploads (object_key, upload_id)."""
-    chosen = lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
-    parsed = raw_csv.parse_trip_lines(chosen, keep_extra=True)
-    return enrich_distances(parsed).withColumnRenamed("object_key", "source_file")
+    return enriched_lines(lines.join(uploads.select("upload_id"), "upload_id", "left_semi"))
 
 
-def process_uploads(lines: DataFrame, uploads: DataFrame, processed_path: str, fmt: str = "parquet") -> None:
+def process_uploads(
+    lines: DataFrame, uploads: DataFrame, processed_path: str, fmt: str = "parquet", chosen_lines: DataFrame | None = None
+) -> None:
     """Parse, enrich and store the listed uploads, replacing each file's earlier output.
 
     A listed upload that yields no rows (only a header, or a required column
-    missing) replaces its file's output with nothing.
+    missing) replaces its file's output with nothing. `chosen_lines`, when
+    given, are already exactly the listed uploads' lines.
     """
-    rows = enriched_uploads(lines, uploads)
+    rows = enriched_lines(chosen_lines) if chosen_lines is not None else enriched_uploads(lines, uploads)
     files = uploads.select(F.col("object_key").alias("source_file"), "upload_id")
     write_processed(processed_rows(rows, files), processed_path, fmt)
 
 
+def current_lines(lines: DataFrame) -> DataFrame:
+    """Lines of each raw key's current upload, found by excluding the (few) superseded uploads."""
+    return lines.join(raw_csv.superseded_raw_uploads(lines), "upload_id", "left_anti")
+
+
 def run_enrichment(lines: DataFrame, root: str, fmt: str = "parquet") -> str:
     """Process the current upload of every raw CSV key and record per-upload status.
 
@@ -102,7 +114,9 @@ def run_enrichment(lines: DataFrame, root: str, fmt: str = "parquet") -> str:
     # The two outputs are independent Spark jobs; submit them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = [
-            pool.submit(process_uploads, lines, raw_csv.current_raw_uploads(lines), processed, fmt),
+            pool.submit(
+                process_uploads, lines, raw_csv.current_raw_uploads(lines), processed, fmt, current_lines(lines)
+            ),
             pool.submit(lambda: status.write.mode("overwrite").parquet(f"{root}/status/ingest_status")),
         ]
         for job in jobs:
@@ -139,6 +153,8 @@ __all__ = [
     "ANALYSIS_TABLES",
     "aggregation_tables",
     "analysis_tables",
+    "current_lines",
+    "enriched_lines",
     "enriched_uploads",
     "process_uploads",
     "processed_trips",

@@ -218,6 +218,17 @@ def current_raw_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
+def superseded_raw_uploads(lines: DataFrame) -> DataFrame:
+    """upload_id of every raw CSV upload that a later upload of the same key replaced."""
+    uploads = lines.where(is_raw_csv_key("object_key")).groupBy("object_key", "upload_id").agg(
+        F.max("uploaded_at").alias("uploaded_at")
+    )
+    current = uploads.groupBy("object_key").agg(
+        F.max(F.struct("uploaded_at", "upload_id")).getField("upload_id").alias("upload_id")
+    )
+    return uploads.join(current, ["object_key", "upload_id"], "left_anti").select("upload_id")
+
+
 def first_raw_uploads(lines: DataFrame) -> DataFrame:
     """Per raw CSV key, its first upload: least uploaded_at, then least upload_id."""
     uploads = lines.where(is_raw_csv_key("object_key")).groupBy("object_key", "upload_id").agg(
