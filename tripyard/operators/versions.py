@@ -7,7 +7,7 @@ distinct row with partial (map-side) aggregation, then semi-join back, so no
 operator gathers a whole file or a whole trip id into one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.schema import TRIP_VALUE_COLUMNS
@@ -45,12 +45,20 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def trip_upsert_by_id(trips: DataFrame) -> DataFrame:
-    """Per trip_id, the distinct rows of the newest upload that contains it."""
-    rows = trips.distinct()
-    newest = rows.groupBy("trip_id").agg(
-        F.max(F.struct("ingested_at", "upload_id")).getField("upload_id").alias("upload_id")
+    """Per trip_id, the distinct rows of the newest upload that contains it.
+
+    The (trip_id, upload_id) pairs are a narrow table with a few rows per trip
+    id, so ranking them per trip id is cheap and skew-free. Only pairs that a
+    newer upload superseded are then excluded from the distinct rows; they are
+    few, so the exclusion is normally a broadcast anti-join and the full rows
+    are shuffled once, for the distinct.
+    """
+    pairs = trips.groupBy("trip_id", "upload_id").agg(F.max("ingested_at").alias("ingested_at"))
+    newest = F.max(F.struct("ingested_at", "upload_id")).over(Window.partitionBy("trip_id"))
+    old = pairs.withColumn("newest", newest).where(F.col("upload_id") != F.col("newest.upload_id"))
+    return trips.distinct().join(old.select("trip_id", "upload_id"), ["trip_id", "upload_id"], "left_anti").select(
+        *trips.columns
     )
-    return rows.join(newest, ["trip_id", "upload_id"], "left_semi").select(*trips.columns)
 
 
 def duplicate_delivery_report(trips: DataFrame) -> DataFrame:
