@@ -64,7 +64,7 @@ def split_by_date(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFra
     return train, test
 
 
-def fit_duration_model(train: DataFrame, max_iter: int = 15, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 7) -> PipelineModel:
     """Fit the feature assembly and boosted trees on training trips.
 
     Tree training makes many passes over its (cached) input, one task per
