@@ -52,3 +52,13 @@ def test_group_by_aggregates_partially_before_the_shuffle(spark, data_root):
     df = locations.top_locations(read_trips(spark, os.path.join(data_root, "sf0.001")), "pickup")
     plan = _plan(df)
     assert "partial_count" in plan
+
+
+def test_current_trips_filter_trips_without_shuffling_them(spark, data_root):
+    from tripyard.operators import versions
+
+    df = versions.current_trips(read_trips(spark, os.path.join(data_root, "sf0.001")))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+    assert "BroadcastHashJoin" in plan
