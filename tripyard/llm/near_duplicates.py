@@ -7,7 +7,8 @@ full shingle sets, in two passes that never list all pairs of a group:
 
 1. In each bucket, every document is compared with the one that shares most buckets
    with others (in a family of edited copies, usually the original).
-2. Documents of a bucket that are still in different groups are compared with each other.
+2. Documents of a bucket that are still in different groups are compared with each other,
+   unless sketches of their sets prove that they differ too much.
 
 Documents with equal shingle sets are one document for all of this.
 """
@@ -17,14 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.word_hashes import WHITE_SPACE, hash_runs, hash_words, mix, slices, text_bytes
 from tripyard.workspace import use_checkpoints
 
-SKETCH_WORDS = 3
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,10 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
-    """Per document: n_shingles, two hashes that identify its shingle set, a bit sketch, and its bucket keys."""
+    """Per document: n_shingles, two hashes that identify its shingle set, a sketch, and its bucket keys.
+
+    The sketch is an array of 1,024 bits of which every shingle flips one.
+    """
     permutations = -(-like.bands * like.rows // 2)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,15 +87,14 @@ def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
                 full = np.flatnonzero(sizes)
                 n = len(sizes)
                 sums = np.zeros((2, n), np.uint64)
-                sketch = np.zeros((n, SKETCH_WORDS), np.int64)
+                sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
                 buckets = np.zeros((n, like.bands), np.int64)
                 if len(full):
                     values = _min_max(shingles, firsts[full], permutations)
                     sums[0, full] = np.add.reduceat(mix(shingles), firsts[full])
                     sums[1, full] = np.add.reduceat(mix(~shingles), firsts[full])
-                    bits = np.packbits(mix(values[:, : 64 * SKETCH_WORDS].astype(np.uint64)) >> np.uint64(63) == 1, axis=1)
-                    bits = np.pad(bits, ((0, 0), (0, 8 * SKETCH_WORDS - bits.shape[1])))
-                    sketch[full] = np.ascontiguousarray(bits).view(np.int64)
+                    place = np.repeat(np.arange(n), sizes) * SKETCH_WORDS + (shingles >> np.uint64(60)).astype(np.int64)
+                    np.bitwise_xor.at(sketch.reshape(-1), place, np.uint64(1) << (shingles >> np.uint64(54) & np.uint64(63)))
                     keys = np.zeros((len(full), like.bands), np.uint64) + np.arange(like.bands, dtype=np.uint64)
                     for k in range(like.rows):
                         keys = mix(keys + values[:, k : like.bands * like.rows : like.rows])
@@ -102,7 +105,7 @@ def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
                         pa.array(sizes.astype(np.int64)),
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
-                        _lists(sketch),
+                        _lists(sketch.view(np.int64)),
                         _lists(buckets),
                     ],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "buckets"],
@@ -133,20 +136,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     return both.where(100 * F.col("common") >= like.percent * union).select("a", "b")
 
 
-def _plausible(like: Likeness):
-    """Whether columns x and y (size, sketch) can belong to documents that are alike enough.
+def _plausible(like: Likeness) -> Column:
+    """False only where columns x and y (n_shingles, sketch) are of documents that can't be alike enough.
 
-    Sizes must allow the similarity. A sketch bit differs with probability (1 - similarity) / 2;
-    pairs whose count of differing bits lies over five standard deviations above that are left out.
+    Two sketches differ in at most as many bits as shingles are in one set alone, and their
+    similarity limits that number.
     """
     differing = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
-    bits = min(64 * SKETCH_WORDS, 2 * (-(-like.bands * like.rows // 2)))
-    chance = (1 - like.percent / 100) / 2
-    most = int(bits * chance + 5 * (bits * chance * (1 - chance)) ** 0.5) + 1
-    sizes = (100 * F.col("x.n_shingles") >= like.percent * F.col("y.n_shingles")) & (
-        100 * F.col("y.n_shingles") >= like.percent * F.col("x.n_shingles")
+    one, other = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return (
+        (100 * one >= like.percent * other)
+        & (100 * other >= like.percent * one)
+        & ((100 + like.percent) * differing <= (100 - like.percent) * (one + other))
     )
-    return sizes & (differing <= most)
 
 
 def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -170,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
     members = keys.join(shared, "bucket").checkpoint()
     mates = members.groupBy("doc_id").agg(F.sum("n").alias("mates"))
     known = single.select("doc_id", "n_shingles", "sketch").join(mates, "doc_id").checkpoint()
-    members = members.select("bucket", "doc_id").join(known, "doc_id").checkpoint()
+    members = members.select("bucket", "doc_id").join(known.select("doc_id", "mates"), "doc_id").checkpoint()
     sets = shingle_sets(docs.join(known.select("doc_id"), "doc_id", "left_semi"), like).dropDuplicates(["doc_id"]).checkpoint()
 
     centres = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("mates", F.negative("doc_id"))).alias("centre"))
@@ -182,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataF
         "component", F.coalesce("component", "doc_id")
     )
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(apart.select("bucket"), "bucket", "left_semi").checkpoint()
+    placed = placed.join(apart.select("bucket"), "bucket", "left_semi").join(known.select("doc_id", "n_shingles", "sketch"), "doc_id").checkpoint()
     across = placed.alias("x").join(
         placed.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & _plausible(like),
