@@ -55,8 +55,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = exact_duplicate_groups(docs).select("doc_id", "text_sha256", "kept").checkpoint()
     per_id = groups.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
     lost = per_id.where("not kept").select(F.col("doc_id").alias("lost_id"), F.col("text_sha256").alias("lost_sha256"))
-    same = docs["doc_id"].eqNullSafe(F.col("lost_id")) & (text_digest() == F.col("lost_sha256"))
+    same = docs["doc_id"].eqNullSafe(lost["lost_id"]) & (text_digest() == lost["lost_sha256"])
     left = docs.join(lost, same, "left_anti")
     if per_id.where("kept and copies > 1").isEmpty():
         return left
-    return left.withColumn("_sha256", text_digest()).dropDuplicates(["doc_id", "_sha256"]).drop("_sha256")
+    digest = max(docs.columns, key=len) + "_sha256"
+    return left.withColumn(digest, text_digest()).dropDuplicates(["doc_id", digest]).drop(digest)

@@ -9,12 +9,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, exact_duplicates, near_duplicates, toxicity
+from tripyard.llm import bpe, decontamination, exact_duplicates, html_text, language_model, licenses, near_duplicates, toxicity, urls, warc
 from tripyard.sources.tables import read_table
+from tripyard.workspace import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled good than all documents; a quarter of the labels is held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    models = language_model.fit_pair_models(docs, labels.where((F.col("quality") == 1) & ~held_out))
+    return language_model.score_documents(docs, models).withColumn("held_out", held_out)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.license_scan(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of equal text that stays (the largest doc_id) and the size of its group."""
     return exact_duplicates.exact_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -26,6 +46,47 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), like)
 
 
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path with the rule that fits it best and the verdict."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(urls.RULES, "rule string, verdict string"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back: its payload's size and digest, and whether it repeats another's.
+
+    The archive stays in a new folder below the session's checkpoint folder.
+    """
+    folder = new_work_dir(spark, "warc")
+    archive = warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    found = warc.captures(warc.read_archive(spark, folder, archive)).select(
+        "capture_id",
+        F.regexp_extract("metadata.content", r"page: (-?\d+)", 1).cast("long").alias("page_id"),
+        "response.record_type",
+        F.coalesce("response.refers_to", "capture_id").alias("source_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+    )
+    found = found.checkpoint()
+    sources = found.where("record_type = 'response'").select(
+        F.col("capture_id").alias("source_id"), F.col("page_id").alias("source_page"), "payload_bytes", "payload_digest"
+    )
+    return found.drop("payload_bytes", "payload_digest").join(sources, "source_id", "left").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("source_page")).alias("refers_to"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in benchmark passages, and of which items."""
+    found = decontamination.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+    )
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labelled ones is held out from training."""
     docs = read_table(spark, data_dir, "documents")
