@@ -1,10 +1,11 @@
 """License notices in texts: exact phrases by place, and known notices by set similarity.
 
-The similarity join finds every line that holds enough of a notice's words. Words are
-ordered by how rare they are in all texts; a line can only reach the threshold if it has
-one of the rarest words of the notice (prefix filter), at least as many words as needed
-(length filter), and enough of the notice left after the first common word (positional
-filter). Lines that pass are counted in full. All of it is SQL functions.
+The similarity join finds every line that holds enough of a notice's words. A line needs at
+least as many of the notices' words as the smallest threshold asks for (length filter). Words
+are ordered by how rare they are in all lines that have so many; a line can only reach the
+threshold if it has one of the rarest words of the notice (prefix filter) and enough of the
+notice is left from there on (positional filter). Lines that pass are counted in full. All of
+it is SQL functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,20 +45,22 @@ def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -
     spark = docs.sparkSession
     use_checkpoints(spark)
     known = spark.createDataFrame(list(notices.items()), "label string, notice string")
-    known = known.select("label", F.array_distinct(words_of(F.col("notice"))).alias("of_notice")).where(F.size("of_notice") > 0)
-    vocabulary = sorted({word for row in known.collect() for word in row["of_notice"]})
+    known = known.select("label", F.array_distinct(words_of(F.col("notice"))).alias("of_notice"))
+    texts = {row["label"]: row["of_notice"] for row in known.collect()}
+    least = {label: -(-percent * len(words) // 100) for label, words in texts.items()}
+    vocabulary = sorted({word for words in texts.values() for word in words})
     all_words = F.array(*map(F.lit, vocabulary))
     lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    lines = lines.select("doc_id", F.array_intersect(words_of(F.col("line")), all_words).alias("common")).where(F.size("common") > 0)
+    lines = lines.select("doc_id", F.array_intersect(words_of(F.col("line")), all_words).alias("common"))
+    lines = lines.where(F.size("common") >= min(least.values())).checkpoint()
 
     counts = lines.select(F.explode("common").alias("word")).groupBy("word").count()
     order = {row["word"]: (row["count"], row["word"]) for row in counts.collect()}
     rank = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: order.get(w, (0, w))))}
     entries = []
-    for row in known.collect():
-        words = sorted(row["of_notice"], key=rank.get)
-        needed = -(-percent * len(words) // 100)
-        entries += [(row["label"], words, needed, word, k) for k, word in enumerate(words[: len(words) - needed + 1])]
+    for label, words in texts.items():
+        ordered, needed = sorted(words, key=rank.get), least[label]
+        entries += [(label, ordered, needed, word, k) for k, word in enumerate(ordered[: len(words) - needed + 1])]
     index = spark.createDataFrame(entries, "label string, of_notice array<string>, needed int, word string, place int")
 
     rare = F.array(*map(F.lit, sorted({entry[3] for entry in entries})))
