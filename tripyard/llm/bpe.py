@@ -30,7 +30,7 @@ class ChunkEncoder:
     Where it ignores case and white space, words that differ in these alone are one word.
     """
 
-    def __init__(self, definition: str, chunk_bytes: int = 4096, words: int = 1_000_000, chunks: int = 5_000):
+    def __init__(self, definition: str, chunk_bytes: int = 4096, words: int = 300_000, chunks: int = 2_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
