@@ -120,17 +120,17 @@ def captures(records: DataFrame) -> DataFrame:
     """One row per capture: capture_id, url and the nested request, response and metadata records.
 
     Requests and metadata are joined to the response or revisit that they are concurrent to.
-    Parts that are missing are null; a record concurrent to a missing response still gives a row.
+    The fields of parts that are missing are null; a record concurrent to a missing response still gives a row.
     """
-    main = records.where("record_type in ('response', 'revisit')").select(
-        F.col("record_id").alias("capture_id"),
-        "url",
-        F.struct("record_type", "refers_to", "payload", "payload_bytes", "payload_digest", "complete").alias("response"),
+    nested = {"response": ["record_type", "refers_to", "payload", "payload_bytes", "payload_digest", "complete"]}
+    found = records.where("record_type in ('response', 'revisit')").select(
+        F.col("record_id").alias("capture_id"), "url", *[F.col(c).alias(f"response_{c}") for c in nested["response"]]
     )
-    found = main
     for kind in ("request", "metadata"):
+        nested[kind] = ["record_id", "content", "complete"]
         part = records.where(F.col("record_type") == kind).select(
-            F.col("concurrent_to").alias("capture_id"), F.struct("record_id", "content", "complete").alias(kind)
+            F.col("concurrent_to").alias("capture_id"), *[F.col(c).alias(f"{kind}_{c}") for c in nested[kind]]
         )
         found = found.join(part, "capture_id", "full")
-    return found
+    parts = [F.struct(*[F.col(f"{kind}_{c}").alias(c) for c in fields]).alias(kind) for kind, fields in nested.items()]
+    return found.select("capture_id", "url", *parts)
