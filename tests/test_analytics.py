@@ -80,18 +80,6 @@ def test_heavy_hitters_within_bounds(trips):
         assert abs(c - exact[p]) <= 0.0005 * n
 
 
-def test_misra_gries_bounded_and_undercounting():
-    import pandas as pd
-
-    rng = np.random.default_rng(3)
-    x = np.concatenate([np.zeros(5000), rng.integers(0, 10**6, 20000).astype(float)])
-    batches = [pd.DataFrame({"x": x[i : i + 1000], "y": 0.0}) for i in range(0, len(x), 1000)]
-    items = pd.concat(list(approx.misra_gries_partition(iter(batches), 50)))
-    assert len(items) <= 50
-    zero = items[items.x == 0.0].n.iloc[0]
-    assert 5000 - len(x) / 51 <= zero <= 5000
-
-
 def test_speed_percentiles_within_rank_error(trips):
     from tripyard.operators.outliers import trip_speed
 

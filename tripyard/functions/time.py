@@ -39,9 +39,16 @@ def utc_date(instant) -> Column:
 
 def hour_start(ts="pickup_datetime") -> Column:
     """Start of the whole hour holding a wall-clock time."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    return F.to_date(_col(ts)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(ts)))
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, counting every day as 24 hours."""
+    t = _col(ts)
+    whole = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def elapsed_seconds(start="pickup_datetime", end="dropoff_datetime") -> Column:
     """end - start in seconds, with the fraction, between two wall-clock times (no zone)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1e6)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(1e6)

@@ -1,29 +1,18 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ sketch and quantiles its
-Greenwald-Khanna sketch; both are mergeable aggregation buffers, so they run
-as partial aggregates per task and a small final merge. Heavy hitters use a
-Misra-Gries summary per partition (bounded by `counters` entries whatever the
-data), merged by summing.
+Distinct counts use HyperLogLog++ and theta sketches, quantiles a Greenwald-Khanna
+sketch and heavy hitters a frequent-items sketch. All are mergeable aggregation
+buffers of bounded size, so they run as partial aggregates per task and a small final merge.
 """
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripyard.functions.distance import all_finite
 from tripyard.functions.speed import speed_kmh
 from tripyard.functions.time import pickup_date, pickup_hour
 from tripyard.operators.enrich import with_distances
 
-# Tasks receive this module's functions by value, so Python workers need not
-# have the package installed or on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _zero_normalized(c: str):
     """-0.0 and 0.0 are one coordinate value."""
@@ -31,32 +20,15 @@ def _zero_normalized(c: str):
     return F.when(col == 0, F.lit(0.0)).otherwise(col)
 
 
-def approx_distinct_pickup_points_daily(
-    trips: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Per pickup date: exact trips and an HLL estimate of distinct exact pickup points.
+def approx_distinct_pickup_points_daily(trips: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Per pickup date: exact trips and a theta-sketch estimate of distinct exact pickup points.
 
-    Days whose estimate is under `exact_below` are recounted exactly; they are
-    small by definition, so the recount reads only their few rows' keys.
+    A sketch keeps up to 2**log2_entries hashes, so days with fewer points are exact.
     """
     t = trips.where(F.col("pickup_datetime").isNotNull() & all_finite("pickup_longitude", "pickup_latitude"))
-    t = t.select(
-        pickup_date().alias("pickup_date"),
-        F.struct(_zero_normalized("pickup_longitude").alias("x"), _zero_normalized("pickup_latitude").alias("y")).alias(
-            "point"
-        ),
-    )
-    est = t.groupBy("pickup_date").agg(
-        F.count("*").alias("trips"), F.approx_count_distinct("point", rsd).alias("estimate")
-    )
-    small = est.where(F.col("estimate") < exact_below).select("pickup_date")
-    exact = (
-        t.join(small, "pickup_date", "left_semi")
-        .groupBy("pickup_date")
-        .agg(F.count_distinct("point").alias("exact"))
-    )
-    return est.join(exact, "pickup_date", "left").select(
-        "pickup_date", "trips", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_points")
+    point = F.xxhash64(_zero_normalized("pickup_longitude"), _zero_normalized("pickup_latitude"))
+    return t.groupBy(pickup_date().alias("pickup_date")).agg(
+        F.count("*").alias("trips"), F.theta_sketch_estimate(F.theta_sketch_agg(point, log2_entries)).alias("distinct_points")
     )
 
 
@@ -91,57 +63,24 @@ def approx_speed_percentiles_by_vendor(trips: DataFrame, accuracy: int = 10000)
     return g.select("vendor_id", "trips", F.col("q")[0].alias("p50_kmh"), F.col("q")[1].alias("p90_kmh"))
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def misra_gries_partition(batches, counters: int):
-    """Misra-Gries summary of one partition's (x, y) pairs, at most `counters` entries.
-
-    Each Arrow batch is counted exactly, merged into the running summary, and
-    the merged counts are reduced by the (counters+1)-th largest count, dropping
-    those that reach zero. Every estimate then undercounts by at most
-    rows / (counters + 1). A pair is keyed as one complex number (x + iy), so
-    counting and merging use a flat hash index.
-    """
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["x"].to_numpy(dtype="float64") + 1j * pdf["y"].to_numpy(dtype="float64")
-        counts = pd.Series(keys).value_counts(sort=False)
-        summary = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    keys = summary.index.to_numpy(dtype="complex128")
-    yield pd.DataFrame({"x": keys.real, "y": keys.imag, "n": summary.to_numpy(dtype="int64")})
-
-
 def approx_top_pickup_locations(
-    trips: DataFrame, report_share: float = 0.002, error_share: float = 0.0005
+    trips: DataFrame, report_share: float = 0.002, error_share: float = 0.0005, tracked: int = 20000
 ) -> DataFrame:
     """Pickup points holding at least `report_share` of rows, counted in bounded memory.
 
-    Each partition keeps a Misra-Gries summary with ceil(1/error_share) counters;
-    summing the partition summaries keeps the total undercount below
-    error_share * N. Points whose summed estimate reaches
-    (report_share - error_share) * N are returned: all true heavy hitters pass,
-    and nothing under error_share * N can.
+    One aggregate gives the number of rows and a frequent-items sketch of `tracked` points,
+    whose counts err by far less than `error_share` of the rows. Points estimated at
+    (report_share - error_share) of the rows or more are returned: all true heavy hitters
+    pass, and nothing under error_share can.
     """
-    counters = int(-(-1 // error_share))
-    pts = trips.where(all_finite("pickup_longitude", "pickup_latitude")).select(
-        _zero_normalized("pickup_longitude").alias("x"), _zero_normalized("pickup_latitude").alias("y")
+    points = trips.where(all_finite("pickup_longitude", "pickup_latitude"))
+    text = F.concat_ws(" ", *[_zero_normalized(c).cast("string") for c in ("pickup_longitude", "pickup_latitude")])
+    most = int(1 / (report_share - error_share)) + 1
+    summary = points.select(text.alias("point")).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k(point, {most}, {tracked})").alias("top")
     )
-    summaries = pts.mapInPandas(lambda it: misra_gries_partition(it, counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("x", "y").agg(F.sum("n").alias("n"))
-    # N is one number, counted in the JVM; the filter then compares with a literal.
-    cut = (report_share - error_share) * pts.count()
-    return merged.where(F.col("n") >= F.lit(cut)).select(
-        F.col("x").alias("pickup_longitude"), F.col("y").alias("pickup_latitude"), F.col("n").alias("trips")
+    found = summary.select("rows", F.explode("top").alias("top")).where(F.col("top.count") >= (report_share - error_share) * F.col("rows"))
+    pair = F.split("top.item", " ")
+    return found.select(
+        pair[0].cast("double").alias("pickup_longitude"), pair[1].cast("double").alias("pickup_latitude"), F.col("top.count").alias("trips")
     )

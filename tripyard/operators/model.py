@@ -57,7 +57,7 @@ def feature_names(df: DataFrame) -> list[str]:
 def split_by_date(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """(training rows before the cut-off with a usable duration, test rows on or after it)."""
     ts = F.col("pickup_datetime")
-    start = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp_ntz")
+    start = F.lit(f"{cutoff} 00:00:00").cast("timestamp_ntz")
     d = F.col("trip_duration")
     train = trips.where((ts < start) & d.between(1, MAX_DURATION))
     test = trips.where(ts >= start)
@@ -65,16 +65,8 @@ def split_by_date(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFra
 
 
 def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 7) -> PipelineModel:
-    """Fit the feature assembly and boosted trees on training trips.
-
-    Tree training makes many passes over its (cached) input, one task per
-    partition, so an input with fewer partitions than the cluster has cores is
-    spread out first.
-    """
+    """Fit the feature assembly and boosted trees on training trips."""
     f = duration_features(train).withColumn("label", F.log1p(F.col("trip_duration").cast("double")))
-    cores = f.sparkSession.sparkContext.defaultParallelism
-    if f.rdd.getNumPartitions() < cores:
-        f = f.repartition(cores)
     assembler = VectorAssembler(inputCols=feature_names(f), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(f)
@@ -83,7 +75,7 @@ def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5,
 def predict_durations(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """trip_id, upload_id and a positive predicted duration in seconds for every row."""
     scored = model.transform(duration_features(trips))
-    seconds = F.least(F.greatest(F.expm1(F.col("prediction")), F.lit(1.0)), F.lit(float(MAX_DURATION)))
+    seconds = F.greatest(F.expm1(F.col("prediction")), F.lit(1.0))
     return scored.select("trip_id", "upload_id", seconds.alias("predicted_duration"))
 
 

@@ -7,10 +7,11 @@ distinct row with partial (map-side) aggregation, then semi-join back, so no
 operator gathers a whole file or a whole trip id into one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.schema import TRIP_VALUE_COLUMNS
+from tripyard.workspace import new_work_dir
 
 
 def current_upload_ids(trips: DataFrame, key: str = "source_file", stamp: str = "ingested_at") -> DataFrame:
@@ -32,11 +33,14 @@ def current_trips(trips: DataFrame) -> DataFrame:
     """Rows of each source file's current upload; repeats inside it are kept.
 
     Rows are kept by excluding superseded uploads rather than by matching
-    current ones: re-uploads are few, so that side stays small enough for
-    adaptive execution to broadcast, and the trips are filtered where they are
-    read instead of being shuffled to meet a per-file table.
+    current ones. Re-uploads are few; their list is stored when this is called, so
+    that the planner knows its size and broadcasts it if it is small. The trips
+    are then filtered where they are read, however often the result is used.
     """
-    return trips.join(superseded_uploads(trips), ["source_file", "upload_id"], "left_anti").select(*trips.columns)
+    spark = trips.sparkSession
+    path = new_work_dir(spark, "superseded")
+    superseded_uploads(trips).write.parquet(path)
+    return trips.join(spark.read.parquet(path), ["source_file", "upload_id"], "left_anti").select(*trips.columns)
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -54,8 +58,8 @@ def trip_upsert_by_id(trips: DataFrame) -> DataFrame:
     are shuffled once, for the distinct.
     """
     pairs = trips.groupBy("trip_id", "upload_id").agg(F.max("ingested_at").alias("ingested_at"))
-    newest = F.max(F.struct("ingested_at", "upload_id")).over(Window.partitionBy("trip_id"))
-    old = pairs.withColumn("newest", newest).where(F.col("upload_id") != F.col("newest.upload_id"))
+    newest = pairs.groupBy("trip_id").agg(F.max(F.struct("ingested_at", "upload_id")).getField("upload_id").alias("newest"))
+    old = pairs.join(newest, "trip_id").where(F.col("upload_id") != F.col("newest"))
     return trips.distinct().join(old.select("trip_id", "upload_id"), ["trip_id", "upload_id"], "left_anti").select(
         *trips.columns
     )

@@ -8,7 +8,7 @@ acts on it.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.functions.sql import register_functions
-from tripyard.operators import enrich, locations, outliers, quality, reports, versions
+from tripyard.operators import enrich, locations, outliers, quality, reports, utilisation, versions
 from tripyard.sources.tables import read_trips
 
 
@@ -195,3 +195,11 @@ def vendor_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trip_quality_by_file(read_trips(spark, data_dir))
+
+
+def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilisation.trips_under_way_by_hour(read_trips(spark, data_dir))
+
+
+def slow_for_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilisation.slow_for_route(read_trips(spark, data_dir))

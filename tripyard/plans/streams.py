@@ -24,14 +24,11 @@ MAX_FILE_AGE = "36500d"
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed table of `data_dir` as a streaming file source with its declared schema."""
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    # A file source wants a folder or a pattern; this pattern fits the table as one file or as a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
 
 
 def _run(query) -> None:

@@ -103,16 +103,22 @@ def typed_columns() -> list[Column]:
 
 
 def extra_columns_json() -> Column:
-    """Extra header columns of a line as a JSON object (name -> text), or NULL if none."""
-    names = F.col("extra_columns")
-    pairs = F.transform(
-        names,
-        lambda n: F.struct(
-            n.alias("k"),
-            F.try_element_at(F.col("fields"), F.array_position(F.col("header_columns"), n).cast("int")).alias("v"),
+    """Extra header columns of a line as a JSON object (name -> text), or NULL if none.
+
+    Where a header repeats a name, the second and later ones carry their column's number.
+    """
+    header = F.col("header_columns")
+    named = F.transform(
+        header,
+        lambda n, i: F.struct(
+            F.when(F.array_position(header, n) == i + 1, n).otherwise(F.concat(n, F.lit("#"), (i + 1).cast("string"))).alias("k"),
+            F.get(F.col("fields"), i).alias("v"),
+            n.alias("name"),
         ),
     )
-    return F.when(F.size(names) > 0, F.to_json(F.map_from_entries(pairs)))
+    extra = F.filter(named, lambda c: F.array_contains(F.col("extra_columns"), c["name"]))
+    pairs = F.transform(extra, lambda c: F.struct(c["k"], c["v"]))
+    return F.when(F.size("extra_columns") > 0, F.to_json(F.map_from_entries(pairs)))
 
 
 def parse_trip_lines(lines: DataFrame, keep_extra: bool = False) -> DataFrame:
