@@ -58,7 +58,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_work_dir(spark, "warc")
     archive = warc.write_archive(read_table(spark, data_dir, "pages"), folder)
-    found = warc.captures(warc.read_archive(spark, folder, archive)).select(
+    found = warc.captures(warc.read_archive(spark, folder, archive).drop("payload")).select(
         "capture_id",
         F.regexp_extract("metadata.content", r"page: (-?\d+)", 1).cast("long").alias("page_id"),
         "response.record_type",

@@ -85,9 +85,7 @@ def read_archive(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     false for a record whose content is not as long as its header says.
     """
     start = f"{VERSION}{END}WARC-Warcinfo-ID: {archive}{END}"
-    pieces = spark.read.option("lineSep", END + END + start).text(folder).where("value != ''")
-    cut = F.when(F.startswith("value", F.lit(start)), F.substring("value", len(start) + 1, MOST)).otherwise(F.col("value"))
-    records = pieces.select(cut.alias("value")).select(
+    records = spark.read.option("lineSep", start).text(folder).where("value != ''").select(
         F.concat(F.lit(END), F.substring_index("value", END + END, 1)).alias("head"),
         F.substring("value", F.instr("value", END + END) + 4, F.lit(MOST)).alias("content"),
     )
@@ -96,8 +94,7 @@ def read_archive(spark: SparkSession, folder: str, archive: str) -> DataFrame:
         return F.nullif(F.regexp_extract("head", rf"\r\n{name}: ([^\r\n]*)", 1), F.lit(""))
 
     size = field("Content-Length").cast("long")
-    at_end = (F.octet_length("content") == size + 4) & F.endswith("content", F.lit(END + END))
-    content = F.when(at_end, F.substring("content", F.lit(1), F.char_length("content") - 4)).otherwise(F.col("content"))
+    content = F.substring("content", F.lit(1), F.char_length("content") - 4)
     records = records.select(
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Type").alias("record_type"),
@@ -121,8 +118,10 @@ def captures(records: DataFrame) -> DataFrame:
 
     Requests and metadata are joined to the response or revisit that they are concurrent to.
     The fields of parts that are missing are null; a record concurrent to a missing response still gives a row.
+    `records` may come without payloads where only their sizes and digests are wanted.
     """
     nested = {"response": ["record_type", "refers_to", "payload", "payload_bytes", "payload_digest", "complete"]}
+    nested["response"] = [c for c in nested["response"] if c in records.columns]
     found = records.where("record_type in ('response', 'revisit')").select(
         F.col("record_id").alias("capture_id"), "url", *[F.col(c).alias(f"response_{c}") for c in nested["response"]]
     )
