@@ -2,14 +2,13 @@
 
 Texts are cut into chunks where a rolling hash of their own bytes says so, at the next
 space. Passages that documents share therefore fall into the same chunks wherever they
-stand, and a chunk that a Python worker has met before is not encoded again. New chunks
+stand, and a chunk that a task has met before is not encoded again. New chunks
 are put together from their words, each encoded once. At every cut the words on both sides
 are also encoded together; where that differs from the parts, both chunks are encoded as
 one, until all cuts agree, so the ids equal those of encoding the text in one piece.
 """
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,12 +123,6 @@ class ChunkEncoder:
         return b"".join([ids for _, ids in whole])
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> ChunkEncoder:
-    """The worker's encoder, kept from batch to batch and from task to task."""
-    return ChunkEncoder(definition)
-
-
 def definition_of(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -141,10 +134,13 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     `tokenizer_file` is read by the driver and sent to the executors.
     """
     definition = spark.sparkContext.broadcast(definition_of(tokenizer_file))
+    own: list[ChunkEncoder] = []  # a task's encoder, made with its first batch
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        tool, found = encoder(definition.value), []
+        if not own:
+            own.append(ChunkEncoder(definition.value))
+        tool, found = own[0], []
         for i in range(0, len(texts), 500):
             found += tool.encode(texts.slice(i, 500).cast(pa.binary()).to_pylist())
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)]).astype(np.int32)
@@ -159,7 +155,7 @@ def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        tool = encoder(definition.value).tokenizer
+        tool = Tokenizer.from_str(definition.value)
         tokens = [tool.id_to_token(i) for i in range(tool.get_vocab_size())] if tool.decoder is None else []
         if not tokens or None in tokens:
             return pa.array([tool.decode(x or [], skip_special_tokens=False) for x in lists.to_pylist()], pa.string())

@@ -124,7 +124,7 @@ def hash_runs(words: np.ndarray, first_words: np.ndarray, length: int) -> tuple[
     return out, first_runs
 
 
-def slices(offsets: np.ndarray, size: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold about `size` bytes together, at least one text each."""
     i, n = 0, len(offsets) - 1
     while i < n:
