@@ -1,18 +1,16 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripyard.llm.bpe import ChunkEncoder, decode, definition_of, encode
+from tripyard.llm.bpe import ChunkEncoder, definition_of, encode_texts
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_text_equal_those_of_the_library(spark, odd_docs, odd_texts, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     library = Tokenizer.from_file(file)
-    ids = odd_docs.select("doc_id", encode(spark, F.col("text"), file).alias("ids"))
-    both = {r["doc_id"]: (r["ids"], r["decoded"]) for r in ids.withColumn("decoded", decode(spark, F.col("ids"), file)).collect()}
+    both = {r["doc_id"]: (r["ids"], r["decoded"]) for r in encode_texts(odd_docs, file, at_once=4).collect()}
     for k, text in enumerate(odd_texts):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert both[k] == (want, library.decode(want, skip_special_tokens=False))

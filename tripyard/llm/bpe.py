@@ -2,18 +2,20 @@
 
 Texts are cut into chunks where a rolling hash of their own bytes says so, at the next
 space. Passages that documents share therefore fall into the same chunks wherever they
-stand, and a chunk that a task has met before is not encoded again. New chunks
+stand, and a chunk that a Python worker has met before is not encoded again. New chunks
 are put together from their words, each encoded once. At every cut the words on both sides
 are also encoded together; where that differs from the parts, both chunks are encoded as
 one, until all cuts agree, so the ids equal those of encoding the text in one piece.
 """
 
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 WINDOW = 8
@@ -123,43 +125,50 @@ class ChunkEncoder:
         return b"".join([ids for _, ids in whole])
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> ChunkEncoder:
+    """The worker's encoder, kept from batch to batch and from task to task."""
+    return ChunkEncoder(definition)
+
+
 def definition_of(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
-def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """Token ids of a text column as array<int>, without special tokens added; null and empty texts get an empty array.
+def id_lists(ids: list[bytes]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def decode_lists(tokenizer: Tokenizer, lists: pa.Array) -> pa.Array:
+    """The text of each list of ids as the library decodes it, special tokens included; null gives an empty text.
+
+    A tokenizer without a decoder joins tokens by spaces, which a table of all tokens does faster.
+    """
+    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())] if tokenizer.decoder is None else []
+    if not tokens or None in tokens:
+        return pa.array([tokenizer.decode(x or [], skip_special_tokens=False) for x in lists.to_pylist()], pa.string())
+    names = np.array(tokens, object)
+    return pa.array([" ".join(names[x.values.to_numpy()]) if x.is_valid else "" for x in lists], pa.string())
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, at_once: int = 500) -> DataFrame:
+    """`docs` with its column `text` replaced by `ids` (array<int>) and `decoded`, the text that these ids give.
 
-    `tokenizer_file` is read by the driver and sent to the executors.
+    No special tokens are added; null and empty texts have no ids. The driver reads
+    `tokenizer_file` and sends it to the executors. Columns named ids or decoded are replaced.
     """
-    definition = spark.sparkContext.broadcast(definition_of(tokenizer_file))
-    own: list[ChunkEncoder] = []  # a task's encoder, made with its first batch
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        if not own:
-            own.append(ChunkEncoder(definition.value))
-        tool, found = own[0], []
-        for i in range(0, len(texts), 500):
-            found += tool.encode(texts.slice(i, 500).cast(pa.binary()).to_pylist())
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int32)))
-
-    return encoded(text)
-
-
-def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
-    """The text of an array<int> of token ids as the library decodes it, special tokens included; null gives an empty text."""
-    definition = spark.sparkContext.broadcast(definition_of(tokenizer_file))
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        tool = Tokenizer.from_str(definition.value)
-        tokens = [tool.id_to_token(i) for i in range(tool.get_vocab_size())] if tool.decoder is None else []
-        if not tokens or None in tokens:
-            return pa.array([tool.decode(x or [], skip_special_tokens=False) for x in lists.to_pylist()], pa.string())
-        names = np.array(tokens, object)
-        return pa.array([" ".join(names[x.values.to_numpy()]) if x.is_valid else "" for x in lists], pa.string())
-
-    return decoded(ids)
+    definition = docs.sparkSession.sparkContext.broadcast(definition_of(tokenizer_file))
+    others = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = encoder(definition.value)
+        for batch in batches:
+            for i in range(0, batch.num_rows, at_once):
+                part = batch.slice(i, at_once)
+                ids = id_lists(tool.encode(part.column(0).cast(pa.binary()).to_pylist()))
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], ids, decode_lists(tool.tokenizer, ids)], names=[*others, "ids", "decoded"])
+
+    schema = StructType(docs.select(*others).schema.fields).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return docs.select("text", *others).mapInArrow(encoded, schema)

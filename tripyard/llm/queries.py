@@ -102,9 +102,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     `tokenizer_dir` is the folder of tokenizer files, by default that of the environment variable TOKENIZER_DIR.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, F.col("text"), file).alias("ids"))
-    both = ids.withColumn("decoded", bpe.decode(spark, F.col("ids"), file))
-    return both.select(
+    return bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
