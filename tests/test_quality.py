@@ -39,6 +39,8 @@ def test_quality_counts_and_quarantine(spark, tmp_path):
         "duration_mismatch": (2, 10),
         "repeated_row": (1, 10),
     }
+    upload = quality.trip_quality_by_file(df).collect()
+    assert [(r.total_rows, r.repeated_row, r.rows_with_issue, r.is_current) for r in upload] == [(10, 1, 9, True)]
     bad = quality.quarantine_invalid_trips(df, str(tmp_path / "clean"), str(tmp_path / "bad"))
     reasons = {r.trip_id: r.reasons for r in bad.collect()}
     assert reasons == {

@@ -100,7 +100,8 @@ def trip_quality_by_file(trips: DataFrame, tolerance_seconds: float = 1.0) -> Da
     """Per upload of each batch file: rows, failing rows per check, rows with any issue, and
     whether the upload is the file's current one.
 
-    Lets a corrected re-upload be compared with the version it replaces. Rows
+    Lets a corrected re-upload be compared with the version it replaces. Of a row
+    without other issues that repeats, all copies but one count as rows with an issue. Rows
     are grouped on every column first (copies combine map-side), then summed
     per upload, as in `trip_quality_report`.
     """
@@ -119,7 +120,7 @@ def trip_quality_by_file(trips: DataFrame, tolerance_seconds: float = 1.0) -> Da
         F.sum(copies).alias("total_rows"),
         *[F.sum(F.when(cond, copies).otherwise(0)).alias(name) for name, cond in checks.items()],
         F.sum(copies - 1).alias("repeated_row"),
-        F.sum(F.when(any_issue, copies).otherwise(0)).alias("rows_with_issue"),
+        F.sum(F.when(any_issue, copies).otherwise(copies - 1)).alias("rows_with_issue"),
     )
     current = current_upload_ids(trips).withColumn("is_current", F.lit(True))
     out = per_upload.join(current, ["source_file", "upload_id"], "left")

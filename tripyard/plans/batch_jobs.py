@@ -15,19 +15,6 @@ from tripyard.workspace import new_work_dir
 
 RESULTS_DATABASE = "trip_results"
 
-# Column counts of the nine result tables.
-RESULT_COLUMN_COUNTS = {
-    "daily_stats": 4,
-    "hourly_stats": 5,
-    "top_pickup_locations": 3,
-    "top_dropoff_locations": 3,
-    "busiest_hours": 2,
-    "slow_trips": 4,
-    "high_ratio_routes": 17,
-    "by_passenger_count": 4,
-    "vendor_performance": 5,
-}
-
 
 def distance_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current upload of every raw CSV key, parsed, enriched and stored per source file."""
@@ -83,7 +70,7 @@ def result_catalog(spark: SparkSession, data_dir: str, database: str = RESULTS_D
     _, paths = _publish_all(spark, data_dir, database)
     parts = [
         spark.sql(
-            f"SELECT '{name}' AS table_name, CAST({RESULT_COLUMN_COUNTS[name]} AS INT) AS column_count, "
+            f"SELECT '{name}' AS table_name, CAST({len(spark.table(f'`{database}`.`{name}`').columns)} AS INT) AS column_count, "
             f"count(*) AS row_count FROM `{database}`.`{name}`"
         )
         for name in paths

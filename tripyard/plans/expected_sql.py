@@ -380,7 +380,11 @@ TRIP_QUALITY_BY_FILE = _WITH + """
 , f AS (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1e6 AS elapsed FROM e),
 cur AS (SELECT source_file, arg_max(upload_id, (ingested_at, upload_id)) AS upload_id
         FROM (SELECT DISTINCT source_file, upload_id, ingested_at FROM taxi_trips) GROUP BY source_file),
-d AS (SELECT source_file, upload_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM taxi_trips) GROUP BY 1, 2)
+d AS (SELECT source_file, upload_id, count(*) AS distinct_rows,
+        count(*) FILTER (WHERE NOT coalesce(vendor_id IS NULL OR pickup_datetime IS NULL OR haversine_distance IS NULL
+                         OR haversine_distance = 0 OR trip_duration IS NULL OR trip_duration <= 0
+                         OR abs(elapsed - trip_duration) > 1, false)) AS distinct_good_rows
+      FROM (SELECT DISTINCT * FROM f) GROUP BY 1, 2)
 SELECT f.source_file, f.upload_id, max(ingested_at) AS ingested_at, any_value(cur.upload_id IS NOT NULL) AS is_current,
   count(*) AS total_rows,
   count(*) FILTER (WHERE vendor_id IS NULL) AS missing_vendor,
@@ -392,9 +396,7 @@ SELECT f.source_file, f.upload_id, max(ingested_at) AS ingested_at, any_value(cu
   count(*) FILTER (WHERE trip_duration < 0) AS negative_duration,
   count(*) FILTER (WHERE abs(elapsed - trip_duration) > 1) AS duration_mismatch,
   count(*) - any_value(d.distinct_rows) AS repeated_row,
-  count(*) FILTER (WHERE vendor_id IS NULL OR pickup_datetime IS NULL OR haversine_distance IS NULL
-                   OR haversine_distance = 0 OR trip_duration IS NULL OR trip_duration <= 0
-                   OR abs(elapsed - trip_duration) > 1) AS rows_with_issue
+  count(*) - any_value(d.distinct_good_rows) AS rows_with_issue
 FROM f LEFT JOIN cur ON cur.source_file = f.source_file AND cur.upload_id = f.upload_id
 JOIN d ON d.source_file = f.source_file AND d.upload_id = f.upload_id
 GROUP BY f.source_file, f.upload_id
