@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.word_hashes import NOT_ALPHANUMERIC, hash_words, mix, slices, text_bytes
+from tripyard.workspace import new_work_dir
 
 EDGE = np.uint64(0x5851F42D4C957F2D)
 
@@ -54,7 +55,11 @@ def fit_pair_models(docs: DataFrame, target: DataFrame, buckets: int = 1 << 20)
     `buckets`, a power of two, is the size of the shared vocabulary and of the table of
     pairs. Counts of every text enter them; words that share a bucket share their counts.
     """
-    chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(1))
+    spark = docs.sparkSession
+    stored = f"{new_work_dir(spark, 'target-texts')}/ids"
+    # Once stored, the ids have a known size: if small, they are broadcast and no text is shuffled.
+    target.select("doc_id").where("doc_id is not null").distinct().write.parquet(stored)
+    chosen = spark.read.parquet(stored).withColumn("good", F.lit(1))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
