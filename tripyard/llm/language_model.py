@@ -1,9 +1,13 @@
 """Scores of documents by how much better a target language model predicts them than a background one.
 
 Cross-entropy difference: two models of word pairs, equal in order, smoothing and weight,
-share one vocabulary of hashed words. The target model counts texts known to be good, the
-background model all texts. A document's score is the mean over its words of the background
-loss less the target loss; the higher, the more it resembles the target.
+share one vocabulary. The target model counts texts known to be good, the background model
+all texts. A document's score is the mean over its words of the background loss less the
+target loss; the higher, the more it resembles the target.
+
+Words are told apart by 64-bit hashes, and every word and pair has a count of its own. The
+counts are stored tables that grow with the texts. To score, the losses of the commonest
+pairs go to every task; the other pairs of a document are joined to theirs.
 """
 
 from collections.abc import Iterator
@@ -21,95 +25,158 @@ EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass(frozen=True)
-class PairModels:
-    """Counts of hashed words and of word pairs, target first; `pair_weight` is the pairs' share in a prediction."""
+class Smoothing:
+    """Words counted by each model, target first, and distinct ones; `pair_weight` is the pairs' share in a prediction."""
 
-    words: np.ndarray
-    pairs: np.ndarray
+    totals: tuple[int, int]
+    vocabulary: int
     pair_weight: float = 0.5
 
     def losses(self, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Negative log probabilities of words given the words before, a row for each model."""
-        totals = self.words.sum(axis=1, keepdims=True)
+        """Negative log probabilities of words given the words before, from counts with a row for each model."""
+        totals = np.array(self.totals, np.float64)[:, None]
         scale = totals[0] / np.maximum(totals, 1)
-        single = (self.words[:, word] * scale + 1) / (totals[0] + self.words.shape[1])
-        known = self.words[:, before] * scale
-        double = np.where(known > 0, np.minimum(self.pairs[:, pair] * scale / np.maximum(known, 1e-9), 1), single)
+        single = (word * scale + 1) / (totals[0] + self.vocabulary + 1)
+        double = np.where(before * scale > 0, pair / np.maximum(before, 1), single)
         return -np.log(self.pair_weight * double + (1 - self.pair_weight) * single)
 
 
-def _places(texts: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of texts: the first text, bucket of every word, pair and word before, and where each text begins."""
+@dataclass(frozen=True)
+class PairModels:
+    """Stored counts, `good` for the target and `n` for the background, of the pairs in `docs`, their words and the words before."""
+
+    docs: DataFrame
+    pairs: DataFrame
+    words: DataFrame
+    befores: DataFrame
+    smoothing: Smoothing
+
+
+def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of texts: the first text, every word, the word before it, and where each text begins."""
     data, offsets = text_bytes(texts)
-    most = np.uint64(buckets - 1)
     for i, j in slices(offsets):
         words, firsts, _ = hash_words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], NOT_ALPHANUMERIC)
         before = np.roll(words, 1)
         before[firsts[:-1][np.diff(firsts) > 0]] = EDGE
-        yield i, (words & most).astype(np.int64), (mix(before + (words << np.uint64(1))) & most).astype(np.int64), (before & most).astype(np.int64), firsts
+        yield i, words, before, firsts
 
 
-def fit_pair_models(docs: DataFrame, target: DataFrame, buckets: int = 1 << 20) -> PairModels:
-    """Count all of `docs` (doc_id, text) for the background and those in `target` (doc_id) also for the target model.
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before + (mix(word) << np.uint64(1)) + np.uint64(1))
 
-    `buckets`, a power of two, is the size of the shared vocabulary and of the table of
-    pairs. Counts of every text enter them; words that share a bucket share their counts.
-    """
+
+def _count_pairs(texts: DataFrame) -> DataFrame:
+    """How often each pair stands in `texts` (text, good): before, word, good (in those marked 1) and n."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = batch.column(1).to_numpy() > 0
+            for i, word, before, firsts in _words(batch.column(0)):
+                wanted = np.repeat(marked[i : i + len(firsts) - 1], np.diff(firsts))
+                _, first, which, n = np.unique(_pair(before, word), return_index=True, return_inverse=True, return_counts=True)
+                good = np.bincount(which[wanted], minlength=len(n))
+                columns = [before[first].view(np.int64), word[first].view(np.int64), good.astype(np.int64), n.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "good", "n"])
+
+    found = texts.select("text", "good").mapInArrow(counted, "before long, word long, good long, n long")
+    return found.groupBy("before", "word").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+
+
+def fit_pair_models(docs: DataFrame, target: DataFrame) -> PairModels:
+    """Count all of `docs` (doc_id, text) for the background and those in `target` (doc_id) also for the target model."""
     spark = docs.sparkSession
-    stored = f"{new_work_dir(spark, 'target-texts')}/ids"
+    folder = new_work_dir(spark, "language-model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     # Once stored, the ids have a known size: if small, they are broadcast and no text is shuffled.
-    target.select("doc_id").where("doc_id is not null").distinct().write.parquet(stored)
-    chosen = spark.read.parquet(stored).withColumn("good", F.lit(1))
+    chosen = stored(target.select("doc_id").where("doc_id is not null").distinct(), "ids").withColumn("good", F.lit(1))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2, buckets), np.int64)
+    pairs = stored(_count_pairs(texts), "pairs")
+    sums = [F.sum("good").alias("good"), F.sum("n").alias("n")]
+    words, befores = stored(pairs.groupBy("word").agg(*sums), "words"), stored(pairs.groupBy("before").agg(*sums), "befores")
+    good, n, distinct = words.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    return PairModels(docs, pairs, words, befores, Smoothing((good, n), distinct))
+
+
+def _pair_losses(docs: DataFrame, models: PairModels) -> DataFrame:
+    """For every pair in `docs`: pair (its hash), n (how often it stands there), target and background loss."""
+    counts = models.pairs.select("before", "word", F.col("good").alias("pair_good"), F.col("n").alias("pair_n"))
+    if docs.sameSemantics(models.docs):
+        asked = counts.withColumn("n", F.col("pair_n"))
+    else:
+        asked = _count_pairs(docs.select("text", F.lit(0).alias("good"))).drop("good").join(counts, ["before", "word"], "left")
+    # Judged by rows: hashed tables of numbers take far more memory than their files.
+    how = "broadcast" if models.smoothing.vocabulary <= 200_000 else "merge"
+    for table, key in ((models.words, "word"), (models.befores, "before")):
+        asked = asked.join(table.hint(how).select(key, F.col("good").alias(f"{key}_good"), F.col("n").alias(f"{key}_n")), key, "left")
+    numbers = [f"{kind}_{model}" for kind in ("word", "pair", "before") for model in ("good", "n")]
+    smoothing = models.smoothing
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = batch.column(1).to_numpy() > 0
-            for i, word, pair, _, firsts in _places(batch.column(0), buckets):
-                wanted = np.repeat(good[i : i + len(firsts) - 1], np.diff(firsts))
-                for k, values in enumerate((word, pair)):
-                    counts[k, 0] += np.bincount(values[wanted], minlength=buckets)
-                    counts[k, 1] += np.bincount(values, minlength=buckets)
-        for k in range(2):
-            some = np.flatnonzero(counts[k, 1])
-            columns = [np.full(len(some), k, np.int32), some.astype(np.int32), counts[k, 0, some], counts[k, 1, some]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "bucket", "good", "n"])
-
-    sums = texts.mapInArrow(counted, "kind int, bucket int, good long, n long").groupBy("kind", "bucket")
-    table = sums.agg(F.sum("good").cast("float").alias("good"), F.sum("n").cast("float").alias("n")).toArrow()
-    counts = np.zeros((2, 2, buckets), np.float32)
-    kind, bucket = table["kind"].to_numpy(), table["bucket"].to_numpy()
-    counts[kind, 0, bucket], counts[kind, 1, bucket] = table["good"].to_numpy(), table["n"].to_numpy()
-    return PairModels(counts[0], counts[1])
-
-
-def score_documents(docs: DataFrame, models: PairModels) -> DataFrame:
+            before, word, n, *known = [column.to_numpy() for column in batch.columns]
+            target, background = smoothing.losses(*np.array(known, np.float64).reshape(3, 2, -1))
+            columns = [_pair(before.view(np.uint64), word.view(np.uint64)).view(np.int64), n, target.astype(np.float32), background.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "n", "target", "background"])
+
+    return asked.select("before", "word", "n", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers]).mapInArrow(
+        judged, "pair long, n long, target float, background float"
+    )
+
+
+def score_documents(docs: DataFrame, models: PairModels, common: int = 500_000) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, target_loss, background_loss (means per word) and score, their difference.
 
-    Null texts and texts without words have null losses and a score of 0. Other columns are ignored.
+    Null texts and texts without words have null losses and a score of 0. Other columns are
+    ignored. Pairs that make up more than one in `common` of all are not joined but looked up
+    in a table that every task holds, which so has fewer than `common` rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((models.words, models.pairs, models.pair_weight))
-    buckets = models.words.shape[1]
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PairModels(*shared.value)
+    spark = docs.sparkSession
+    stored = f"{new_work_dir(spark, 'pair-losses')}/losses"
+    _pair_losses(docs, models).write.parquet(stored)
+    losses = spark.read.schema("pair long, n long, target float, background float").parquet(stored)
+    limit = (losses.agg(F.sum("n")).first()[0] or 0) // common
+    table = losses.where(F.col("n") > limit + 1).drop("n").toArrow().sort_by("pair")
+    shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "target", "background")))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *prices = shared.value
         for batch in batches:
-            for i, word, pair, before, firsts in _places(batch.column(1), buckets):
-                sums = np.concatenate([np.zeros((2, 1)), np.cumsum(own.losses(word, pair, before), axis=1)], axis=1)
-                n = np.diff(firsts)
-                empty = n == 0
-                means = (sums[:, firsts[1:]] - sums[:, firsts[:-1]]) / np.maximum(n, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(i, len(n)),
-                        pa.array(n.astype(np.int64)),
-                        pa.array(means[0], mask=empty),
-                        pa.array(means[1], mask=empty),
-                        pa.array(np.where(empty, 0, means[1] - means[0])),
-                    ],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
+            rows = batch.column(0).to_numpy()
+            for i, word, before, firsts in _words(batch.column(2)):
+                n_words = np.diff(firsts)
+                owner = np.repeat(np.arange(len(n_words)), n_words)
+                pair = _pair(before, word).view(np.int64)
+                place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
+                hit = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+                sums = [np.bincount(owner[hit], price[place[hit]], len(n_words)).astype(np.float64) for price in prices]
+                head = pa.StructArray.from_arrays(
+                    [batch.column(1).slice(i, len(n_words)), pa.array(n_words.astype(np.int64)), *map(pa.array, sums)],
+                    names=["doc_id", "n_words", "target", "background"],
                 )
-
-    schema = "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema)
+                own = rows[i : i + len(n_words)]
+                # Their keys only spread these rows over the tasks of the join; they count no pair.
+                yield _rows(own, mix(own.astype(np.uint64)).view(np.int64), np.zeros(len(own)), head)
+                pair, owner = pair[~hit], owner[~hit]
+                order = np.argsort(pair, kind="stable")
+                pair, owner = pair[order], owner[order]
+                first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])])[: len(pair)])
+                yield _rows(own[owner[first]], pair[first], np.diff(first, append=len(pair)), pa.nulls(len(first), head.type))
+
+    head = "struct<doc_id: long, n_words: long, target: double, background: double>"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    parts = numbered.mapInArrow(looked_up, f"row long, pair long, times int, head {head}")
+    joined = parts.join(losses.where(F.col("n") <= limit + 1).drop("n").hint("merge"), "pair", "left")
+    loss = {c: F.coalesce(f"head.{c}", F.lit(0.0)) + F.coalesce(F.col("times") * F.col(c).cast("double"), F.lit(0.0)) for c in ("target", "background")}
+    sums = joined.select("row", "head.doc_id", "head.n_words", *[value.alias(c) for c, value in loss.items()]).groupBy("row")
+    total = sums.agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *[F.sum(c).alias(c) for c in loss])
+    means = total.select("doc_id", "n_words", *[F.when(F.col("n_words") > 0, F.col(c) / F.greatest("n_words", F.lit(1))).alias(f"{c}_loss") for c in loss])
+    return means.withColumn("score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
+
+
+def _rows(row: np.ndarray, pair: np.ndarray, times: np.ndarray, head: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(pair), pa.array(times.astype(np.int32)), head], names=["row", "pair", "times", "head"])
