@@ -7,6 +7,7 @@ gives every short, unclear block the label of the nearest decided block.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,7 +25,8 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 NESTED = frozenset("article aside div footer form header main nav section ul ol dl table td blockquote figure details dialog body".split())
-OUTSIDE = frozenset("nav aside footer form header dialog".split())
+OUTSIDE = frozenset("nav aside footer header dialog".split())
+CONTENT = frozenset("body main article".split())
 ASIDE_NAMES = frozenset(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus"
     " footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted"
@@ -42,15 +44,36 @@ STOP_WORDS = frozenset(
 class Block:
     words: list[str]
     linked: int
-    place: str
+    place: str = ""
     keep: bool | None = None
 
 
+@dataclass(eq=False)
+class Element:
+    """An element of a page: `holds` tells whether an article is in it, `later` whether one began before it."""
+
+    tag: str = ""
+    attributes: str = ""
+    around: "Element | None" = None
+    later: bool = False
+    holds: bool = False
+    n_words: int = 0
+    place: str = ""
+
+    def outward(self) -> Iterator["Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.around
+
+
 def blocks_of(html: str) -> list[Block]:
     """The blocks of a page in order; `place` tells whether one stands in the article, beside it, or in neither."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, str]] = [("", "")]
-    text, linked, in_link, at = [], 0, False, 0
+    elements = [Element()]
+    inside: list[Element] = []
+    open_tags = elements[:]
+    text, linked, in_link, article, at = [], 0, False, False, 0
 
     def take(part: str) -> None:
         nonlocal linked
@@ -61,7 +84,8 @@ def blocks_of(html: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if words := unescape("".join(text)).split():
-            blocks.append(Block(words, linked, open_tags[-1][1]))
+            blocks.append(Block(words, linked))
+            inside.append(open_tags[-1])
         text.clear()
         linked = 0
 
@@ -77,22 +101,48 @@ def blocks_of(html: str) -> list[Block]:
         if tag not in NESTED:
             continue
         if not token["end"]:
-            open_tags.append((tag, _place(tag, token["rest"], open_tags[-1][1])))
-        elif any(tag == name for name, _ in open_tags):
-            while open_tags.pop()[0] != tag:
+            if tag in CONTENT:
+                for element in open_tags:
+                    element.holds = True
+            open_tags.append(Element(tag, token["rest"], open_tags[-1], later=article))
+            elements.append(open_tags[-1])
+            article |= tag in ("article", "main")
+        elif any(tag == element.tag for element in open_tags):
+            while open_tags.pop().tag != tag:
                 pass
     take(html[at:])
     close()
+    for block, element in zip(blocks, inside, strict=True):
+        for outer in element.outward():
+            outer.n_words += len(block.words)
+    for element in elements[1:]:
+        element.place = _place(element, elements[0].n_words)
+    for block, element in zip(blocks, inside, strict=True):
+        block.place = element.place
     return blocks
 
 
-def _place(tag: str, attributes: str, around: str) -> str:
+def _place(element: Element, page_words: int) -> str:
+    """Where an element stands, once that of the one around it is known.
+
+    Names often tell of the layout, as `has-sidebar` does, and some pages are one form. So
+    neither puts the body or an article beside the text, nor what holds an article or most of
+    the page. A whole name such as `comments` still does so for what follows an article, as
+    comments may be articles too.
+    """
+    tag, around = element.tag, element.around.place
     if around == "beside":
         return around
-    names = {word for found in NAMES.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())}
-    if names & ASIDE_NAMES or tag in OUTSIDE and not (tag == "header" and around == "article"):
+    if tag in CONTENT:
+        return around if tag == "body" else "article"
+    if tag in OUTSIDE and not (tag == "header" and around == "article"):
+        return "beside"
+    names = {name for found in NAMES.findall(element.attributes) for name in "".join(found).lower().split()}
+    if names & ASIDE_NAMES and (element.later or not element.holds):
         return "beside"
-    return "article" if tag in ("article", "main") else around
+    if tag == "form" or any(ASIDE_NAMES.intersection(re.split("[_-]+", name)) for name in names):
+        return around if element.holds or 2 * element.n_words > page_words else "beside"
+    return around
 
 
 def main_text(html: str | None, long: int = 12, stop_share: float = 0.1, link_share: float = 0.5) -> str:
