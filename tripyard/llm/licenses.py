@@ -1,6 +1,8 @@
 """License notices in texts: exact phrases by place, and known notices by set similarity.
 
-The similarity join finds every line that holds enough of a notice's words. A line needs at
+The similarity join finds every line that holds enough of a notice's words. As notices are
+often wrapped, the words on both sides of a line break, as many as a whole notice has, count
+as one more line; signs that mark comments are no words. A line needs at
 least as many of the notices' words as the smallest threshold asks for (length filter). Words
 are ordered by how rare they are in all lines that have so many; a line can only reach the
 threshold if it has one of the rarest words of the notice (prefix filter) and enough of the
@@ -11,7 +13,7 @@ it is SQL functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.decontamination import words_of
+from tripyard.llm.decontamination import CAPITALS, SMALL, WORD, words_of
 from tripyard.workspace import use_checkpoints
 
 PHRASES = {
@@ -31,6 +33,9 @@ NOTICES = {
 }
 
 
+NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+
+
 def phrase_places(words: Column, phrase: str) -> Column:
     """Where (from 0) the words of a phrase stand one after another in an array of words."""
     parts = phrase.split()
@@ -40,8 +45,21 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.array_contains(words, parts[0]) & F.array_contains(words, parts[-1]), at).otherwise(F.array().cast("array<int>"))
 
 
+def words_around_breaks(text: Column, reach: int) -> Column:
+    """For every line break between words: the up to `reach` words on either side, in an array with the breaks among them."""
+    # A break takes in all that is no word behind it, so that empty lines and comment marks add none.
+    parts = F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), F.lit(rf"{WORD}|\n{NO_WORD}*"), 0)
+    around = lambda part, i: F.when(part.startswith("\n"), i)
+    # The array is bound once by the outer lambda instead of being worked out for every break.
+    windows = lambda all_parts: F.transform(
+        F.array_compact(F.transform(all_parts, around)),
+        lambda i: F.slice(all_parts, F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)) + reach + 1),
+    )
+    return F.flatten(F.transform(F.array(parts), windows))
+
+
 def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -> DataFrame:
-    """Per doc_id of `docs` and label: `share`, the largest part of a notice's distinct words that one line holds, if at least `percent`."""
+    """Per doc_id of `docs` and label: `share`, the largest part of a notice's distinct words that one line, or the words around a line break, hold, if at least `percent`."""
     spark = docs.sparkSession
     use_checkpoints(spark)
     known = spark.createDataFrame(list(notices.items()), "label string, notice string")
@@ -51,7 +69,11 @@ def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -
     vocabulary = sorted({word for words in texts.values() for word in words})
     all_words = F.array(*map(F.lit, vocabulary))
     lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    lines = lines.select("doc_id", F.array_intersect(words_of(F.col("line")), all_words).alias("common"))
+    # Half as much again leaves room for the breaks.
+    reach = max((len(notice.split()) for notice in notices.values()), default=0) * 3 // 2
+    wrapped = docs.select("doc_id", F.explode(words_around_breaks(F.col("text"), reach)).alias("words"))
+    lines = lines.select("doc_id", words_of(F.col("line")).alias("words")).union(wrapped)
+    lines = lines.select("doc_id", F.array_intersect("words", all_words).alias("common"))
     lines = lines.where(F.size("common") >= min(least.values())).checkpoint()
 
     counts = lines.select(F.explode("common").alias("word")).groupBy("word").count()
@@ -77,7 +99,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     n_base counts all places of the phrases, first_word and last_word are the smallest and
     largest start (words from 0, else null). base_labels come from phrases, labels also from
     notices, both sorted and joined by commas, empty if there are none. score is 1 for a
-    phrase, else the share of the closest notice that a line holds, else 0. Null texts have
+    phrase, else the share found of the closest notice, else 0. Null texts have
     no words. Rows that share a doc_id share their notices. Other columns are ignored.
     """
     words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
