@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, decontamination, exact_duplicates, html_text, language_model, licenses, near_duplicates, toxicity, urls, warc
+from tripyard.llm import bpe, decontamination, exact_duplicates, html_text, language_model, licenses, near_duplicates, quality, toxicity, urls, warc
 from tripyard.sources.tables import read_table
 from tripyard.workspace import new_work_dir
 
@@ -96,6 +96,15 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labelled ones is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: the number of tokens and digests of ids and decoded text.
 
