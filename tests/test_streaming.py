@@ -10,11 +10,12 @@ from helpers import bag
 from tripyard.operators import notifications, reports, versions
 from tripyard.schema import CSV_LINES_SCHEMA, TRIP_SCHEMA, UPLOAD_EVENTS_SCHEMA
 from tripyard.sources import raw_csv
-from tripyard.sources.sinks import PROCESSED_TRIP_COLUMNS, read_processed
+from tripyard.sources.sinks import PROCESSED_TRIP_COLUMNS
 from tripyard.plans.jobs import enriched_uploads
 from tripyard.streaming import trips as trip_streams
 from tripyard.streaming import uploads as upload_streams
 from tripyard.streaming.publish import read_latest
+from tripyard.streaming.zone import current_rows as zone_rows
 
 
 def _arrivals(table: pa.Table, order_col: str, parts: int) -> list[pa.Table]:
@@ -103,7 +104,7 @@ def test_line_streams_equal_batch(spark, data_root, tmp_path):
     lines = spark.read.schema(CSV_LINES_SCHEMA).parquet(src)
     got_status = read_latest(spark, f"{status[0]}/status")
     assert bag(got_status.collect()) == bag(raw_csv.ingest_status(lines).collect())
-    processed = read_processed(spark, f"{ingest[0]}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
+    processed = zone_rows(spark, f"{ingest[0]}/processed").select(*PROCESSED_TRIP_COLUMNS)
     expected = enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*PROCESSED_TRIP_COLUMNS)
     assert bag(processed.collect()) == bag(expected.collect())
 
@@ -170,7 +171,7 @@ def test_raw_files_arriving_in_a_folder_stream_like_batch(spark, tmp_path):
     time.sleep(1.1)
     land("raw/2025/05/03/a.csv", ["t1,1,2025-05-01 08:00:00,,1,-74.0,40.7,-74.0,40.9,N,700", "t3,1,2025-05-01 09:00:00,,1,1,2,3,4,N,5"])
     _run(upload_streams.stream_file_ingest(stream_raw_lines_from_files(spark, str(zone)), out, ckpt))
-    got = read_processed(spark, f"{out}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
+    got = zone_rows(spark, f"{out}/processed").select(*PROCESSED_TRIP_COLUMNS)
     lines = raw_lines_from_files(spark, str(zone))
     expected = enriched_uploads(lines, raw_csv.current_raw_uploads(lines)).select(*PROCESSED_TRIP_COLUMNS)
     assert bag(got.collect()) == bag(expected.collect())
@@ -187,7 +188,7 @@ def test_refresh_on_arrival_tables_equal_batch_tables(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     root = new_work_dir(spark, "refresh-test")
     events = spark.readStream.schema(UPLOAD_EVENTS_SCHEMA).option("pathGlobFilter", "upload_events.parquet").parquet(data_dir)
-    _run(upload_streams.stream_refresh_on_arrival(events, read_csv_lines(spark, data_dir), root, f"{root}/ckpt"))
+    _run(upload_streams.stream_refresh_on_arrival(events, lambda: read_csv_lines(spark, data_dir), root, f"{root}/ckpt"))
     trips = as_trips(batch_jobs.distance_enrichment_job(spark, data_dir))
     expected = jobs.aggregation_tables(trips)
     for name, df in expected.items():

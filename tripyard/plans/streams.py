@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators.notifications import inventory_from_state
 from tripyard.plans.jobs import PROCESSED_TRIP_COLUMNS
 from tripyard.schema import TRIP_COLUMNS
-from tripyard.sources.sinks import read_processed
 from tripyard.sources.tables import TABLE_SCHEMAS, read_csv_lines
 from tripyard.streaming import trips as trip_streams
 from tripyard.streaming import uploads as upload_streams
-from tripyard.streaming.publish import read_latest
+from tripyard.streaming import zone
+from tripyard.streaming.publish import path_exists, read_latest
 from tripyard.workspace import new_work_dir
 
 # Files older than the newest one are still read: backfilled uploads keep old times.
@@ -114,18 +114,16 @@ def streaming_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_arrival_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-file-ingest")
     _run(upload_streams.stream_file_ingest(read_stream(spark, data_dir, "trip_csv_lines"), out, ckpt))
-    return read_processed(spark, f"{out}/processed", "parquet").select(*PROCESSED_TRIP_COLUMNS)
+    return zone.current_rows(spark, f"{out}/processed").select(*PROCESSED_TRIP_COLUMNS)
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-refresh")
     events = read_stream(spark, data_dir, "upload_events")
-    _run(upload_streams.stream_refresh_on_arrival(events, read_csv_lines(spark, data_dir), out, ckpt))
+    _run(upload_streams.stream_refresh_on_arrival(events, lambda: read_csv_lines(spark, data_dir), out, ckpt))
     path = f"{out}/aggregations/daily_stats"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame(
             [], "pickup_date date, total_trips bigint, average_trip_duration_seconds double, total_distance_km double"
         )
-
+    return spark.read.parquet(path)
