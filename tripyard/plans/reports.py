@@ -8,7 +8,8 @@ acts on it.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.functions.sql import register_functions
-from tripyard.operators import enrich, locations, outliers, quality, reports, utilisation, versions
+from tripyard.operators import enrich, locations, outliers, quality, reports, revisions, shared_rides, utilisation, versions
+from tripyard.operators import unusual_hours as unusual
 from tripyard.sources.tables import read_trips
 
 
@@ -203,3 +204,15 @@ def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_for_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilisation.slow_for_route(read_trips(spark, data_dir))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_rides.shared_ride_potential(read_trips(spark, data_dir))
+
+
+def daily_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.daily_stats_revisions(read_trips(spark, data_dir))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual.unusual_hours(read_trips(spark, data_dir))
