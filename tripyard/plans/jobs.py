@@ -11,6 +11,7 @@ from tripyard.operators import locations, outliers, reports
 from tripyard.operators.enrich import enrich_distances, for_vendor
 from tripyard.schema import COORDINATE_COLUMNS, require_columns
 from tripyard.sources import raw_csv
+from tripyard.sources.csv_files import read_trip_records
 from tripyard.sources.sinks import (
     PROCESSED_TRIP_COLUMNS,
     processed_rows,
@@ -124,6 +125,12 @@ def run_enrichment(lines: DataFrame, root: str, fmt: str = "parquet") -> str:
     return processed
 
 
+def load_trip_history(spark: SparkSession, path: str, processed_path: str) -> DataFrame:
+    """Read one very large headed CSV file, add both distances and store the trips; returns them as stored."""
+    enrich_distances(read_trip_records(spark, path)).write.mode("overwrite").parquet(processed_path)
+    return spark.read.parquet(processed_path)
+
+
 def processed_trips(spark: SparkSession, processed_path: str, fmt: str = "parquet") -> DataFrame:
     """Processed trips as stored, marker rows dropped."""
     return read_processed(spark, processed_path, fmt)
@@ -156,6 +163,7 @@ __all__ = [
     "current_lines",
     "enriched_lines",
     "enriched_uploads",
+    "load_trip_history",
     "process_uploads",
     "processed_trips",
     "run_aggregations",

@@ -128,8 +128,15 @@ def parse_trip_lines(lines: DataFrame, keep_extra: bool = False) -> DataFrame:
     trip columns; bad values are NULL. With `keep_extra`, uploaded_at and an
     `extra_columns` JSON text of the line's non-standard columns are added.
     """
-    cleaned = raw_upload_lines(lines)
-    headers = upload_headers(cleaned).where("header_ok")
+    return parse_cleaned_lines(raw_upload_lines(lines), keep_extra)
+
+
+def parse_cleaned_lines(cleaned: DataFrame, keep_extra: bool = False, first_lines: DataFrame | None = None) -> DataFrame:
+    """As `parse_trip_lines`, for lines of which there is one per (upload_id, line_no), cleaned.
+
+    `first_lines` may give the headers where finding them among all lines is costly.
+    """
+    headers = upload_headers(cleaned if first_lines is None else first_lines).where("header_ok")
     out = bound_data_lines(cleaned, headers.select("upload_id", "object_key", "uploaded_at", *_header_cols(keep_extra)))
     cols = [F.col("object_key"), F.col("upload_id"), F.col("line_no")] + typed_columns()
     if keep_extra:
