@@ -14,7 +14,7 @@ from tripyard.schema import TRIP_COLUMNS
 from tripyard.sources.tables import TABLE_SCHEMAS, read_csv_lines
 from tripyard.streaming import trips as trip_streams
 from tripyard.streaming import uploads as upload_streams
-from tripyard.streaming import zone
+from tripyard.streaming import results, zone
 from tripyard.streaming.publish import path_exists, read_latest
 from tripyard.workspace import new_work_dir
 
@@ -117,6 +117,13 @@ def file_arrival_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.current_rows(spark, f"{out}/processed").select(*PROCESSED_TRIP_COLUMNS)
 
 
+def incremental_result_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four vendor-1 tables after the stream of all uploads, stacked into one."""
+    out, ckpt = _dirs(spark, "stream-results")
+    _run(results.stream_result_tables(read_stream(spark, data_dir, "taxi_trips"), out, ckpt))
+    return results.read_result_tables(spark, out)
+
+
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream-refresh")
     events = read_stream(spark, data_dir, "upload_events")
