@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.versions import current_trips
 from tripyard.plans import jobs
+from tripyard.plans.gate import publish_passing_uploads
 from tripyard.sources import raw_csv, sinks
 from tripyard.sources.tables import read_csv_lines, read_trips
 from tripyard.workspace import new_work_dir
@@ -119,3 +120,8 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "quarantine")
     return split_and_store(read_trips(spark, data_dir), f"{root}/clean_trips", f"{root}/quarantined_trips")
+
+
+def quality_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine result tables from uploads that pass the quality gate; returns which upload each file publishes."""
+    return publish_passing_uploads(read_trips(spark, data_dir), new_work_dir(spark, "gated-results"))
