@@ -1,182 +1,160 @@
 """Scores of documents by how much better a target language model predicts them than a background one.
 
-Cross-entropy difference: two models of word pairs, equal in order, smoothing and weight,
-share one vocabulary. The target model counts texts known to be good, the background model
-all texts. A document's score is the mean over its words of the background loss less the
-target loss; the higher, the more it resembles the target.
-
-Words are told apart by 64-bit hashes, and every word and pair has a count of its own. The
-counts are stored tables that grow with the texts. To score, the losses of the commonest
-pairs go to every task; the other pairs of a document are joined to theirs.
+Cross-entropy difference: two models of word pairs, equal in order, smoothing and vocabulary.
+The target model counts texts known to be good, the background model all texts, its counts
+scaled to as many words as the target has. The score is the mean over a text's words of the
+background loss less the target loss; the higher, the more it resembles the target.
+
+Texts are dealt over blocks of bounded size, and those of a block are scored by what both models
+count in all other blocks. So no text is judged by itself, and texts in the target are judged
+like any others. (Taking out only the text itself would lower the scores of the target's texts.)
+
+A word is a run of letters and digits, or one of other signs: bad texts are often known by those.
+Words and pairs are told apart by 64-bit hashes, and each has a count of its own. A block asks
+once for each word and pair in it, however often it stands there, and the answers come back to
+the block, where its texts are scored.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.word_hashes import NOT_ALPHANUMERIC, hash_words, mix, slices, text_bytes
-from tripyard.workspace import new_work_dir
+from tripyard.llm.word_hashes import NOT_ALPHANUMERIC, WHITE_SPACE, hash_words, mix, slices, text_bytes
 
 EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """Words counted by each model, target first, and distinct ones; `pair_weight` is the pairs' share in a prediction."""
+KINDS = np.ones(256, np.uint8)
+KINDS[list(NOT_ALPHANUMERIC)] = 2
+KINDS[list(WHITE_SPACE)] = 0
 
-    totals: tuple[int, int]
-    vocabulary: int
-    pair_weight: float = 0.5
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Negative log probabilities of words given the words before, from counts with a row for each model."""
-        totals = np.array(self.totals, np.float64)[:, None]
-        scale = totals[0] / np.maximum(totals, 1)
-        single = (word * scale + 1) / (totals[0] + self.vocabulary + 1)
-        double = np.where(before * scale > 0, pair / np.maximum(before, 1), single)
-        return -np.log(self.pair_weight * double + (1 - self.pair_weight) * single)
+class Grams(NamedTuple):
+    """The words of some texts, then their pairs, then an edge for each text with words: `known` are the distinct ones in order."""
 
+    known: np.ndarray
+    which: np.ndarray
+    owner: np.ndarray
+    first_words: np.ndarray
 
-@dataclass(frozen=True)
-class PairModels:
-    """Stored counts, `good` for the target and `n` for the background, of the pairs in `docs`, their words and the words before."""
+    def counts(self, good: np.ndarray) -> np.ndarray:
+        """How often each stands in texts marked `good`, and in all."""
+        return np.array([np.bincount(which, minlength=len(self.known)) for which in (self.which[good[self.owner]], self.which)])
 
-    docs: DataFrame
-    pairs: DataFrame
-    words: DataFrame
-    befores: DataFrame
-    smoothing: Smoothing
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some texts, and the index of each text's first word, with the end last."""
+    kinds = KINDS[data]
+    turns = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)) + 1
+    words, firsts, _ = hash_words(np.insert(data, turns, ord(" ")), offsets + np.searchsorted(turns, offsets), WHITE_SPACE)
+    return words, firsts
 
-def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of texts: the first text, every word, the word before it, and where each text begins."""
-    data, offsets = text_bytes(texts)
-    for i, j in slices(offsets):
-        words, firsts, _ = hash_words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], NOT_ALPHANUMERIC)
-        before = np.roll(words, 1)
-        before[firsts[:-1][np.diff(firsts) > 0]] = EDGE
-        yield i, words, before, firsts
 
+def _grams(texts: pa.Array) -> Grams:
+    words, firsts = _words(*text_bytes(texts))
+    n_words = np.diff(firsts)
+    before = np.roll(words, 1)
+    before[firsts[:-1][n_words > 0]] = EDGE
+    pairs = mix(before + (mix(words) << np.uint64(1)) + np.uint64(1))
+    full = np.flatnonzero(n_words)
+    known, which = np.unique(np.concatenate([words, pairs, np.full(len(full), EDGE)]), return_inverse=True)
+    owner = np.repeat(np.arange(len(n_words)), n_words)
+    return Grams(known, which, np.concatenate([owner, owner, full]), firsts)
 
-def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before + (mix(word) << np.uint64(1)) + np.uint64(1))
 
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
-def _count_pairs(texts: DataFrame) -> DataFrame:
-    """How often each pair stands in `texts` (text, good): before, word, good (in those marked 1) and n."""
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *[chunk.flatten().to_numpy() for chunk in column.chunks]]).astype(np.int64)
+
+
+def _word_totals(texts: DataFrame) -> tuple[int, int, int]:
+    """Words in good texts, words in all texts, and distinct words of `texts` (text, good)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = batch.column(1).to_numpy() > 0
-            for i, word, before, firsts in _words(batch.column(0)):
-                wanted = np.repeat(marked[i : i + len(firsts) - 1], np.diff(firsts))
-                _, first, which, n = np.unique(_pair(before, word), return_index=True, return_inverse=True, return_counts=True)
-                good = np.bincount(which[wanted], minlength=len(n))
-                columns = [before[first].view(np.int64), word[first].view(np.int64), good.astype(np.int64), n.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "good", "n"])
-
-    found = texts.select("text", "good").mapInArrow(counted, "before long, word long, good long, n long")
-    return found.groupBy("before", "word").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-
-
-def fit_pair_models(docs: DataFrame, target: DataFrame) -> PairModels:
-    """Count all of `docs` (doc_id, text) for the background and those in `target` (doc_id) also for the target model."""
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "language-model")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    # Once stored, the ids have a known size: if small, they are broadcast and no text is shuffled.
-    chosen = stored(target.select("doc_id").where("doc_id is not null").distinct(), "ids").withColumn("good", F.lit(1))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
-    pairs = stored(_count_pairs(texts), "pairs")
-    sums = [F.sum("good").alias("good"), F.sum("n").alias("n")]
-    words, befores = stored(pairs.groupBy("word").agg(*sums), "words"), stored(pairs.groupBy("before").agg(*sums), "befores")
-    good, n, distinct = words.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return PairModels(docs, pairs, words, befores, Smoothing((good, n), distinct))
-
-
-def _pair_losses(docs: DataFrame, models: PairModels) -> DataFrame:
-    """For every pair in `docs`: pair (its hash), n (how often it stands there), target and background loss."""
-    counts = models.pairs.select("before", "word", F.col("good").alias("pair_good"), F.col("n").alias("pair_n"))
-    if docs.sameSemantics(models.docs):
-        asked = counts.withColumn("n", F.col("pair_n"))
-    else:
-        asked = _count_pairs(docs.select("text", F.lit(0).alias("good"))).drop("good").join(counts, ["before", "word"], "left")
-    # Judged by rows: hashed tables of numbers take far more memory than their files.
-    how = "broadcast" if models.smoothing.vocabulary <= 200_000 else "merge"
-    for table, key in ((models.words, "word"), (models.befores, "before")):
-        asked = asked.join(table.hint(how).select(key, F.col("good").alias(f"{key}_good"), F.col("n").alias(f"{key}_n")), key, "left")
-    numbers = [f"{kind}_{model}" for kind in ("word", "pair", "before") for model in ("good", "n")]
-    smoothing = models.smoothing
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, word, n, *known = [column.to_numpy() for column in batch.columns]
-            target, background = smoothing.losses(*np.array(known, np.float64).reshape(3, 2, -1))
-            columns = [_pair(before.view(np.uint64), word.view(np.uint64)).view(np.int64), n, target.astype(np.float32), background.astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "n", "target", "background"])
+            data, offsets = text_bytes(batch.column("text"))
+            marked = batch.column("good").to_numpy(zero_copy_only=False)
+            for i, j in slices(offsets):
+                words, firsts = _words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+                known, which = np.unique(words, return_inverse=True)
+                good = np.bincount(which[np.repeat(marked[i:j], np.diff(firsts))], minlength=len(known))
+                columns = [known.view(np.int64), good, np.bincount(which, minlength=len(known))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "good", "n"])
 
-    return asked.select("before", "word", "n", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers]).mapInArrow(
-        judged, "pair long, n long, target float, background float"
-    )
+    words = texts.select("text", "good").mapInArrow(counted, "word long, good long, n long")
+    words = words.groupBy("word").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    return tuple(words.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
 
-def score_documents(docs: DataFrame, models: PairModels, common: int = 500_000) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, block_bytes: int = 8 << 20, least_blocks: int = 8) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, target_loss, background_loss (means per word) and score, their difference.
 
-    Null texts and texts without words have null losses and a score of 0. Other columns are
-    ignored. Pairs that make up more than one in `common` of all are not joined but looked up
-    in a table that every task holds, which so has fewer than `common` rows.
+    `target` (doc_id) names the good texts among `docs`; ids that are null, repeated or unknown
+    add nothing. To score texts from elsewhere, add them to `docs`.
+    After a word seen c times, its followers' counts weigh c and their overall frequency weighs
+    `prior`. Null texts and texts without words have null losses and a score of 0; without any
+    target all scores are 0. Other columns are ignored. Blocks hold about `block_bytes` of text,
+    or one longer text; there are at least `least_blocks`, so that models miss little of the texts.
     """
-    spark = docs.sparkSession
-    stored = f"{new_work_dir(spark, 'pair-losses')}/losses"
-    _pair_losses(docs, models).write.parquet(stored)
-    losses = spark.read.schema("pair long, n long, target float, background float").parquet(stored)
-    limit = (losses.agg(F.sum("n")).first()[0] or 0) // common
-    table = losses.where(F.col("n") > limit + 1).drop("n").toArrow().sort_by("pair")
-    shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "target", "background")))
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *prices = shared.value
-        for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for i, word, before, firsts in _words(batch.column(2)):
-                n_words = np.diff(firsts)
-                owner = np.repeat(np.arange(len(n_words)), n_words)
-                pair = _pair(before, word).view(np.int64)
-                place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
-                hit = known[place] == pair if len(known) else np.zeros(len(pair), bool)
-                sums = [np.bincount(owner[hit], price[place[hit]], len(n_words)).astype(np.float64) for price in prices]
-                head = pa.StructArray.from_arrays(
-                    [batch.column(1).slice(i, len(n_words)), pa.array(n_words.astype(np.int64)), *map(pa.array, sums)],
-                    names=["doc_id", "n_words", "target", "background"],
-                )
-                own = rows[i : i + len(n_words)]
-                # Their keys only spread these rows over the tasks of the join; they count no pair.
-                yield _rows(own, mix(own.astype(np.uint64)).view(np.int64), np.zeros(len(own)), head)
-                pair, owner = pair[~hit], owner[~hit]
-                order = np.argsort(pair, kind="stable")
-                pair, owner = pair[order], owner[order]
-                first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])])[: len(pair)])
-                yield _rows(own[owner[first]], pair[first], np.diff(first, append=len(pair)), pa.nulls(len(first), head.type))
-
-    head = "struct<doc_id: long, n_words: long, target: double, background: double>"
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = numbered.mapInArrow(looked_up, f"row long, pair long, times int, head {head}")
-    joined = parts.join(losses.where(F.col("n") <= limit + 1).drop("n").hint("merge"), "pair", "left")
-    loss = {c: F.coalesce(f"head.{c}", F.lit(0.0)) + F.coalesce(F.col("times") * F.col(c).cast("double"), F.lit(0.0)) for c in ("target", "background")}
-    sums = joined.select("row", "head.doc_id", "head.n_words", *[value.alias(c) for c, value in loss.items()]).groupBy("row")
-    total = sums.agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *[F.sum(c).alias(c) for c in loss])
-    means = total.select("doc_id", "n_words", *[F.when(F.col("n_words") > 0, F.col(c) / F.greatest("n_words", F.lit(1))).alias(f"{c}_loss") for c in loss])
-    return means.withColumn("score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
-
-
-def _rows(row: np.ndarray, pair: np.ndarray, times: np.ndarray, head: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(pair), pa.array(times.astype(np.int32)), head], names=["row", "pair", "times", "head"])
+    chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left")
+    texts = texts.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    good_words, all_words, vocabulary = _word_totals(texts)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(size // block_bytes + 1, least_blocks)
+    # A bucket gets the questions of about two blocks' worth of text, which take a few times their room.
+    n_buckets = n_blocks // 2 + 1
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).repartition("block")
+
+    def ask(table: pa.Table) -> pa.Table:
+        grams = _grams(table["text"].combine_chunks())
+        good, n = grams.counts(table["good"].to_numpy())
+        # Buckets are ranges of hashes, so that answers in their order fit the questions.
+        bucket = ((grams.known >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+        asked, first = np.unique(bucket.astype(np.int64), return_index=True)
+        bounds = np.append(first, len(bucket))
+        block = np.full(len(asked), table["block"][0].as_py())
+        columns = [pa.array(asked), pa.array(block), *[_lists(c, bounds) for c in (grams.known.view(np.int64), good.astype(np.int32), n.astype(np.int32))]]
+        return pa.table(columns, names=["bucket", "block", "grams", "good", "n"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        """How often each gram asked for stands in all other blocks."""
+        _, which = np.unique(_flat(table["grams"]), return_inverse=True)
+        bounds = np.concatenate([[0], np.cumsum([len(grams) for grams in table["grams"]])])
+        others = []
+        for name in ("good", "n"):
+            own = _flat(table[name])
+            others.append(_lists((np.bincount(which, own).astype(np.int64)[which] if len(own) else own) - own, bounds))
+        return pa.table([table["block"], table["bucket"], *others], names=["block", "bucket", "good", "n"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, marked = _grams(texts["text"].combine_chunks()), texts["good"].to_numpy()
+        answers = answers.sort_by("bucket")
+        n_words = np.diff(grams.first_words)
+        n = int(n_words.sum())
+        owner, begins = grams.owner[:n], grams.first_words[:-1][n_words > 0]
+        left_good = good_words - int(n_words[marked].sum())
+        sums = []
+        for name, left in (("good", left_good), ("n", all_words - n)):
+            seen = _flat(answers[name])[grams.which] * (left_good / max(left, 1))
+            word, pair, before = seen[:n], seen[n : 2 * n], np.roll(seen[:n], 1)
+            before[begins] = seen[2 * n :]
+            alone = (word + 1) / (left_good + vocabulary)
+            loss = -np.log((pair + prior * alone) / (before + prior))
+            sums.append(np.bincount(owner, loss, len(n_words)) / np.maximum(n_words, 1))
+        empty = n_words == 0
+        columns = [texts["doc_id"], pa.array(n_words.astype(np.int64)), *[pa.array(s, mask=empty) for s in sums], pa.array(sums[1] - sums[0])]
+        return pa.table(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, grams array<long>, good array<int>, n array<int>")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, good array<long>, n array<long>")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    )

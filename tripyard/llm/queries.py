@@ -26,8 +26,7 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document resembles those labelled good than all documents; a quarter of the labels is held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    models = language_model.fit_pair_models(docs, labels.where((F.col("quality") == 1) & ~held_out))
-    return language_model.score_documents(docs, models).withColumn("held_out", held_out)
+    return language_model.score_documents(docs, labels.where((F.col("quality") == 1) & ~held_out)).withColumn("held_out", held_out)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
