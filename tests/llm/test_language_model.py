@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.llm.language_model import score_documents
+from tripyard.llm.language_model import score_documents, vocabulary_size
 
 
 def words(text):
@@ -22,8 +22,10 @@ def test_scores_equal_those_of_plain_counts(spark, odd_texts, least_blocks, bloc
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("good", F.lit("an unrelated column"))
     good = spark.createDataFrame([(k,) for k in [*range(0, len(rows), 3), 6, None, 10**6]], "doc_id long")
     n_blocks = max(sum(len((t or "").encode()) for t in texts) // block_bytes + 1, least_blocks)
-    block = {(r[0], r[1]): r[2] for r in docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).collect()}
-    vocabulary = len({w for t in texts for w in words(t)})
+    place = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    block = {(r[0], r[1]): r[2] for r in docs.select("doc_id", "text", F.pmod(place, F.lit(n_blocks))).collect()}
+    vocabulary = vocabulary_size(docs)
+    assert vocabulary == pytest.approx(len({w for t in texts for w in words(t)}), rel=0.03)
 
     want = []
     for doc_id, text in rows:

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,26 +75,27 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *[chunk.flatten().to_numpy() for chunk in column.chunks]]).astype(np.int64)
 
 
-def _word_totals(texts: DataFrame) -> tuple[int, int, int]:
-    """Words in good texts, words in all texts, and distinct words of `texts` (text, good)."""
+def _texts(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The texts of a block, and which of them the target lists."""
+    listed = table["listed"].combine_chunks()
+    texts = table.filter(pc.invert(listed))
+    return texts, pc.is_in(texts["doc_id"], table.filter(listed)["doc_id"].combine_chunks()).to_numpy().astype(bool)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def vocabulary_size(docs: DataFrame) -> int:
+    """About how many distinct words all of `docs` (text) hold, within one or two percent."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            marked = batch.column("good").to_numpy(zero_copy_only=False)
+            data, offsets = text_bytes(batch.column(0))
             for i, j in slices(offsets):
-                words, firsts = _words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                known, which = np.unique(words, return_inverse=True)
-                good = np.bincount(which[np.repeat(marked[i:j], np.diff(firsts))], minlength=len(known))
-                columns = [known.view(np.int64), good, np.bincount(which, minlength=len(known))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "good", "n"])
+                words, _ = _words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(words).view(np.int64))], names=["word"])
 
-    words = texts.select("text", "good").mapInArrow(counted, "word long, good long, n long")
-    words = words.groupBy("word").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    return tuple(words.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
+    return docs.select("text").mapInArrow(distinct, "word long").agg(F.approx_count_distinct("word", 0.01)).first()[0]
 
 
-def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, block_bytes: int = 8 << 20, least_blocks: int = 8) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, block_bytes: int = 12 << 20, least_blocks: int = 8) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, target_loss, background_loss (means per word) and score, their difference.
 
     `target` (doc_id) names the good texts among `docs`; ids that are null, repeated or unknown
@@ -101,27 +103,34 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
     After a word seen c times, its followers' counts weigh c and their overall frequency weighs
     `prior`. Null texts and texts without words have null losses and a score of 0; without any
     target all scores are 0. Other columns are ignored. Blocks hold about `block_bytes` of text,
-    or one longer text; there are at least `least_blocks`, so that models miss little of the texts.
+    or one longer text, and rows that share an id share a block; there are at least `least_blocks`,
+    so that models miss little of the texts.
     """
-    chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left")
-    texts = texts.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
-    good_words, all_words, vocabulary = _word_totals(texts)
+    vocabulary = vocabulary_size(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(size // block_bytes + 1, least_blocks)
     # A bucket gets the questions of about two blocks' worth of text, which take a few times their room.
     n_buckets = n_blocks // 2 + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).repartition("block")
+    # The target's ids travel to the blocks of their texts, which spares a join that could shuffle all texts once more.
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("listed"))
+    ids = target.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("listed"))
+    place = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    blocks = texts.union(ids.distinct()).withColumn("block", F.pmod(place, F.lit(n_blocks))).repartition("block")
 
     def ask(table: pa.Table) -> pa.Table:
-        grams = _grams(table["text"].combine_chunks())
-        good, n = grams.counts(table["good"].to_numpy())
+        texts, marked = _texts(table)
+        grams = _grams(texts["text"].combine_chunks())
+        n_words = np.diff(grams.first_words)
+        # The first question, in a bucket of its own, is for the number of all words.
+        good, n = np.insert(grams.counts(marked), 0, [n_words[marked].sum(), n_words.sum()], axis=1)
+        known = np.insert(grams.known, 0, 0)
         # Buckets are ranges of hashes, so that answers in their order fit the questions.
-        bucket = ((grams.known >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-        asked, first = np.unique(bucket.astype(np.int64), return_index=True)
+        bucket = (((known >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)).astype(np.int64)
+        bucket[0] = -1
+        asked, first = np.unique(bucket, return_index=True)
         bounds = np.append(first, len(bucket))
         block = np.full(len(asked), table["block"][0].as_py())
-        columns = [pa.array(asked), pa.array(block), *[_lists(c, bounds) for c in (grams.known.view(np.int64), good.astype(np.int32), n.astype(np.int32))]]
+        columns = [pa.array(asked), pa.array(block), *[_lists(c, bounds) for c in (known.view(np.int64), good.astype(np.int32), n.astype(np.int32))]]
         return pa.table(columns, names=["bucket", "block", "grams", "good", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
@@ -134,19 +143,21 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
             others.append(_lists((np.bincount(which, own).astype(np.int64)[which] if len(own) else own) - own, bounds))
         return pa.table([table["block"], table["bucket"], *others], names=["block", "bucket", "good", "n"])
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, marked = _grams(texts["text"].combine_chunks()), texts["good"].to_numpy()
-        answers = answers.sort_by("bucket")
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, _ = _texts(table)
+        grams = _grams(texts["text"].combine_chunks())
         n_words = np.diff(grams.first_words)
         n = int(n_words.sum())
         owner, begins = grams.owner[:n], grams.first_words[:-1][n_words > 0]
-        left_good = good_words - int(n_words[marked].sum())
+        answers = answers.sort_by("bucket")
+        others = [_flat(answers[name]) for name in ("good", "n")]
+        size = others[0][0]
         sums = []
-        for name, left in (("good", left_good), ("n", all_words - n)):
-            seen = _flat(answers[name])[grams.which] * (left_good / max(left, 1))
+        for counts in others:
+            seen = counts[1:][grams.which] * (size / max(counts[0], 1))
             word, pair, before = seen[:n], seen[n : 2 * n], np.roll(seen[:n], 1)
             before[begins] = seen[2 * n :]
-            alone = (word + 1) / (left_good + vocabulary)
+            alone = (word + 1) / (size + vocabulary)
             loss = -np.log((pair + prior * alone) / (before + prior))
             sums.append(np.bincount(owner, loss, len(n_words)) / np.maximum(n_words, 1))
         empty = n_words == 0
