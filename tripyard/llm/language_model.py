@@ -67,12 +67,14 @@ def _grams(texts: pa.Array) -> Grams:
     return Grams(known, which, np.concatenate([owner, owner, full]), firsts)
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as bytes, all lowest ones first: small numbers then compress well."""
+    parts = [np.ascontiguousarray(values[i:j], np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for i, j in zip(bounds, bounds[1:], strict=False)]
+    return pa.array(parts, pa.binary())
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *[chunk.flatten().to_numpy() for chunk in column.chunks]]).astype(np.int64)
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(part.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for part in column]
 
 
 def _texts(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -95,7 +97,7 @@ def vocabulary_size(docs: DataFrame) -> int:
     return docs.select("text").mapInArrow(distinct, "word long").agg(F.approx_count_distinct("word", 0.01)).first()[0]
 
 
-def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, block_bytes: int = 12 << 20, least_blocks: int = 8) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, block_bytes: int = 6 << 20, least_blocks: int = 8) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, target_loss, background_loss (means per word) and score, their difference.
 
     `target` (doc_id) names the good texts among `docs`; ids that are null, repeated or unknown
@@ -130,17 +132,21 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
         asked, first = np.unique(bucket, return_index=True)
         bounds = np.append(first, len(bucket))
         block = np.full(len(asked), table["block"][0].as_py())
-        columns = [pa.array(asked), pa.array(block), *[_lists(c, bounds) for c in (known.view(np.int64), good.astype(np.int32), n.astype(np.int32))]]
+        # Each hash is sent as its distance from the one before.
+        steps = np.diff(known, prepend=np.uint64(0))
+        steps[first] = known[first]
+        columns = [pa.array(asked), pa.array(block), *[_packed(c, bounds) for c in (steps.view(np.int64), good, n)]]
         return pa.table(columns, names=["bucket", "block", "grams", "good", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
         """How often each gram asked for stands in all other blocks."""
-        _, which = np.unique(_flat(table["grams"]), return_inverse=True)
-        bounds = np.concatenate([[0], np.cumsum([len(grams) for grams in table["grams"]])])
+        grams = [np.cumsum(steps) for steps in _unpacked(table["grams"])]
+        bounds = np.cumsum([0, *map(len, grams)])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
         others = []
         for name in ("good", "n"):
-            own = _flat(table[name])
-            others.append(_lists((np.bincount(which, own).astype(np.int64)[which] if len(own) else own) - own, bounds))
+            own = np.concatenate(_unpacked(table[name]))
+            others.append(_packed(np.bincount(which, own).astype(np.int64)[which] - own, bounds))
         return pa.table([table["block"], table["bucket"], *others], names=["block", "bucket", "good", "n"])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -150,7 +156,7 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
         n = int(n_words.sum())
         owner, begins = grams.owner[:n], grams.first_words[:-1][n_words > 0]
         answers = answers.sort_by("bucket")
-        others = [_flat(answers[name]) for name in ("good", "n")]
+        others = [np.concatenate(_unpacked(answers[name])) for name in ("good", "n")]
         size = others[0][0]
         sums = []
         for counts in others:
@@ -164,8 +170,8 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
         columns = [texts["doc_id"], pa.array(n_words.astype(np.int64)), *[pa.array(s, mask=empty) for s in sums], pa.array(sums[1] - sums[0])]
         return pa.table(columns, names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, grams array<long>, good array<int>, n array<int>")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, good array<long>, n array<long>")
+    asked = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, grams binary, good binary, n binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, good binary, n binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double, score double"
     )
