@@ -479,3 +479,22 @@ EXPECTED_SQL.update(
         "streaming_top_pickup_locations": TOP_PICKUP_LOCATIONS,
     }
 )
+
+OVERDUE_UPLOADS = """
+WITH parts AS (
+  SELECT source_file, upload_id, ingested_at AS landed, NULL AS notified, ingested_at AS seen FROM taxi_trips
+  UNION ALL SELECT object_key, upload_id, uploaded_at, NULL, uploaded_at FROM trip_csv_lines
+  UNION ALL SELECT object_key, upload_id, NULL, CASE WHEN detail_type = 'Object Created' THEN received_at END, received_at FROM upload_events
+), uploads AS (
+  SELECT source_file, upload_id, min(landed) AS landed_at, min(notified) AS notified_at, (SELECT max(seen) FROM parts) AS latest
+  FROM parts WHERE starts_with(source_file, 'raw/') AND suffix(source_file, '.csv') GROUP BY ALL
+)
+SELECT source_file, upload_id, landed_at, notified_at,
+       CASE WHEN landed_at IS NULL OR landed_at > notified_at THEN 'data' ELSE 'notification' END AS late_part
+FROM uploads
+WHERE (landed_at IS NOT NULL OR notified_at IS NOT NULL)
+  AND greatest(coalesce(landed_at, latest), coalesce(notified_at, latest))
+    > least(coalesce(landed_at, latest), coalesce(notified_at, latest)) + INTERVAL 60 MINUTE
+"""
+
+EXPECTED_SQL["overdue_uploads"] = OVERDUE_UPLOADS

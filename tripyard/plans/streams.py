@@ -14,7 +14,7 @@ from tripyard.schema import TRIP_COLUMNS
 from tripyard.sources.tables import TABLE_SCHEMAS, read_csv_lines
 from tripyard.streaming import trips as trip_streams
 from tripyard.streaming import uploads as upload_streams
-from tripyard.streaming import results, zone
+from tripyard.streaming import overdue, results, zone
 from tripyard.streaming.publish import path_exists, read_latest
 from tripyard.workspace import new_work_dir
 
@@ -134,3 +134,12 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
             [], "pickup_date date, total_trips bigint, average_trip_duration_seconds double, total_distance_km double"
         )
     return spark.read.parquet(path)
+
+
+def overdue_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads whose data or notification came over an hour after the other part, or never."""
+    out, ckpt = _dirs(spark, "stream-overdue")
+    signs = overdue.arrivals(*[read_stream(spark, data_dir, name) for name in ("taxi_trips", "trip_csv_lines", "upload_events")])
+    _run(overdue.stream_overdue_uploads(signs, out, ckpt))
+    state = read_latest(spark, f"{out}/state", overdue.STATE)
+    return overdue.overdue_uploads(state if state is not None else spark.createDataFrame([], overdue.STATE))
