@@ -6,10 +6,13 @@ as one more line; signs that mark comments are no words. A line needs at
 least as many of the notices' words as the smallest threshold asks for (length filter). Words
 are ordered by how rare they are in all lines that have so many; a line can only reach the
 threshold if it has one of the rarest words of the notice (prefix filter) and enough of the
-notice is left from there on (positional filter). Lines that pass are counted in full. All of
-it is SQL functions.
+notice is left from there on (positional filter, which the index of rarest words already
+fulfils). Lines that pass are counted in full. All of it is SQL functions.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +48,22 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.array_contains(words, parts[0]) & F.array_contains(words, parts[-1]), at).otherwise(F.array().cast("array<int>"))
 
 
-def words_around_breaks(text: Column, reach: int) -> Column:
-    """For every line break between words: the up to `reach` words on either side, in an array with the breaks among them."""
+def text_pieces(text: Column, reach: int, step: int = 200) -> Column:
+    """The words and line breaks of a text, in pieces of `step` with `reach` more on either side."""
     # A break takes in all that is no word behind it, so that empty lines and comment marks add none.
     parts = F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), F.lit(rf"{WORD}|\n{NO_WORD}*"), 0)
-    around = lambda part, i: F.when(part.startswith("\n"), i)
-    # The array is bound once by the outer lambda instead of being worked out for every break.
-    windows = lambda all_parts: F.transform(
-        F.array_compact(F.transform(all_parts, around)),
-        lambda i: F.slice(all_parts, F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)) + reach + 1),
+    starts = lambda all_parts: F.sequence(F.lit(0), F.greatest(F.size(all_parts) - 1, F.lit(0)), F.lit(step))
+    cut = lambda all_parts: F.transform(
+        starts(all_parts), lambda i: F.slice(all_parts, F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)) + step + reach)
     )
-    return F.flatten(F.transform(F.array(parts), windows))
+    # The array is bound once by the outer lambda instead of being worked out for every piece.
+    return F.flatten(F.transform(F.array(parts), cut))
+
+
+def words_around_breaks(piece: Column, reach: int) -> Column:
+    """For every line break in a piece: the up to `reach` words on either side, in an array with the breaks among them."""
+    breaks = F.array_compact(F.transform(piece, lambda part, i: F.when(part.startswith("\n"), i)))
+    return F.transform(breaks, lambda i: F.slice(piece, F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)) + reach + 1))
 
 
 def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -> DataFrame:
@@ -71,7 +79,11 @@ def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -
     lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
     # Half as much again leaves room for the breaks.
     reach = max((len(notice.split()) for notice in notices.values()), default=0) * 3 // 2
-    wrapped = docs.select("doc_id", F.explode(words_around_breaks(F.col("text"), reach)).alias("words"))
+    pieces = docs.select("doc_id", F.explode(text_pieces(F.col("text"), reach)).alias("piece"))
+    pieces = pieces.withColumn("common", F.array_intersect("piece", all_words))
+    # No line break in a piece has more of a notice around it than the whole piece holds.
+    held = [F.size(F.array_intersect("common", F.array(*map(F.lit, words)))) >= least[label] for label, words in texts.items()]
+    wrapped = pieces.where(reduce(or_, held, F.lit(False))).select("doc_id", F.explode(words_around_breaks(F.col("piece"), reach)).alias("words"))
     lines = lines.select("doc_id", words_of(F.col("line")).alias("words")).union(wrapped)
     lines = lines.select("doc_id", F.array_intersect("words", all_words).alias("common"))
     lines = lines.where(F.size("common") >= min(least.values())).checkpoint()
@@ -87,7 +99,7 @@ def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -
 
     rare = F.array(*map(F.lit, sorted({entry[3] for entry in entries})))
     likely = lines.select("doc_id", "common", F.explode(F.array_intersect("common", rare)).alias("word"))
-    enough = (F.size("common") >= F.col("needed")) & (F.size("of_notice") - F.col("place") >= F.col("needed"))
+    enough = F.size("common") >= F.col("needed")
     matched = likely.join(F.broadcast(index), "word").where(enough)
     held = F.size(F.array_intersect("common", "of_notice"))
     return matched.where(held >= F.col("needed")).groupBy("doc_id", "label").agg(F.max(held / F.size("of_notice")).alias("share"))
