@@ -76,6 +76,9 @@ def notice_shares(docs: DataFrame, notices: dict[str, str], percent: int = 80) -
     least = {label: -(-percent * len(words) // 100) for label, words in texts.items()}
     vocabulary = sorted({word for words in texts.values() for word in words})
     all_words = F.array(*map(F.lit, vocabulary))
+    # Whoever lacks as many words of a notice as it has beyond the threshold, and one more, cannot reach it. Long words are rare.
+    telling = {word for label, words in texts.items() for word in sorted(words, key=len)[least[label] - 1 :]}
+    docs = docs.where(F.col("text").rlike("(?i)" + "|".join(sorted(telling))))
     lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
     # Half as much again leaves room for the breaks.
     reach = max((len(notice.split()) for notice in notices.values()), default=0) * 3 // 2
