@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from helpers import bag
 from tripyard.operators.reports import daily_stats
 from tripyard.operators.revisions import daily_stats_revisions
-from tripyard.operators.shared_rides import shared_ride_potential
+from tripyard.operators.shared_rides import shared_ride_potential, spread_over_areas
 from tripyard.operators.unusual_hours import unusual_hours
 from tripyard.operators.versions import current_trips, distinct_trips
 from tripyard.schema import TRIP_SCHEMA
@@ -60,6 +60,14 @@ def test_shared_rides_equal_comparing_all_pairs(spark):
     assert bag(got) == bag([(d, n, shared[d], shared[d] / n) for d, n in trips.items()])
 
 
+def test_few_copies_of_trips_are_shuffled_to_find_partners(spark):
+    at = "id * 7000000 at, -74 + id % 97 / 400 pickup_longitude, 40.6 + id % 89 / 400 pickup_latitude"
+    points = spark.range(20_000).selectExpr("string(id) trip_id", *at.split(", "))
+    spread = spread_over_areas(points, 300_000_000, 1.0)
+    assert spread.where("home").count() == 20_000
+    assert spread.count() < 2 * 20_000
+
+
 def test_revisions_equal_recomputing_every_day(spark, data_root):
     trips = read_trips(spark, f"{data_root}/sf0.001")
     columns = ["source_file", "upload_id", "ingested_at", "vendor_id", "pickup_datetime", "trip_duration"]
