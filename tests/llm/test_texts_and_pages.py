@@ -129,6 +129,16 @@ def test_scores_tell_held_out_texts_apart(spark, odd_docs, odd_texts):
     assert [r[0] >= 0.3 for r in hidden.select(toxicity.toxicity(docs, F.col("text"), model)).collect()] == [True, True, False, False]
 
 
+def test_every_label_counts(spark):
+    # Texts and labels made up for the test: 50 words, each in 12 toxic texts and in no other.
+    words = [f"q{a}{b}" for a in "bcdfg" for b in "hjklmnprst"]
+    rows = [(k * 5 - 9000, f"day{k} {words[k // 50 % 50] if k % 50 == 0 else 'calm'}", int(k % 50 == 0)) for k in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs, doubt=3.5)
+    told = spark.createDataFrame([(f"the {w} here",) for w in words], "text string").select(toxicity.toxicity(docs, F.col("text"), model))
+    assert [r[0] for r in told.collect()] == pytest.approx([12 / (12 + 3.5**2)] * 50)
+
+
 def test_disguised_words_are_found_wherever_their_signs_stand(spark):
     # Texts and labels made up for the test.
     bad = ("ass", "idiot", "fool")

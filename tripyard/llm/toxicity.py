@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.word_hashes import NOT_ALPHANUMERIC, hash_words, slices, text_bytes
+from tripyard.workspace import new_work_dir
 
 LETTERS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -30,6 +31,7 @@ GAPS = b" ._*-"
 PUNCTUATION = "!|+"
 BEGINNINGS = (4, 5, 6, 8)
 EDGE = 26
+RANGE_BITS = 13
 TOXIC, CLEAN, TRIPLE = range(3)
 
 
@@ -159,15 +161,30 @@ def _letter_triples(texts: pa.Array) -> np.ndarray:
     return counts
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: int = 3, doubt: float = 3.5) -> ToxicityModel:
-    """Learn from labelled texts: `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The text of every labelled document with its label, `toxic` (0 or 1); a document with two labels comes twice.
 
-    `sample` bounds the labelled rows that are used, drawn by a hash of doc_id. A word
-    counts if `least` toxic texts use it; `doubt` is the number of standard deviations of
+    Labels are packed by ranges of doc_id into some two bytes each and stored first, so that the planner knows
+    their size: they are sent to the texts while that is small, and joined by a shuffle beyond.
+    """
+    path = new_work_dir(docs.sparkSession, "toxicity-labels")
+    place = F.pmod("doc_id", F.lit(1 << RANGE_BITS))
+    code = place * 2 + (F.col("toxic").cast("int") > 0).cast("int")
+    known = labels.where("toxic is not null and doc_id is not null").select(F.shiftright("doc_id", RANGE_BITS).alias("range"), code.cast("short").alias("code"))
+    known.groupBy("range").agg(F.sort_array(F.collect_list("code")).alias("codes")).write.parquet(path)
+    packed = docs.sparkSession.read.parquet(path)
+    own = F.filter("codes", lambda c: F.shiftright(c, 1) == place)
+    found = docs.select("doc_id", "text", F.shiftright("doc_id", RANGE_BITS).alias("range")).join(packed, "range")
+    return found.select("text", F.explode(own).alias("code")).select("text", (F.col("code") % 2).cast("int").alias("toxic"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, least: int = 3, doubt: float = 3.5) -> ToxicityModel:
+    """Learn from all labelled texts: `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
+
+    A word counts if `least` toxic texts use it; `doubt` is the number of standard deviations of
     the confidence bound. Labels that are null are ignored.
     """
-    drawn = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
-    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.col("toxic").cast("int"))
+    known = with_labels(docs, labels)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triples = np.zeros(27**3, np.int64)
