@@ -201,3 +201,8 @@ def test_forecast_matches_brute_force_formula(spark, data_root):
         at = (end + pd.Timedelta(hours=h)).to_pydatetime()
         assert got[at] == pytest.approx(per_hour.get(at.hour, 0.0), rel=1e-12)
     assert min(got) == end.to_pydatetime() and isinstance(min(got), dt.datetime)
+
+
+def test_training_trips_of_one_file_are_spread_over_even_parts(spark):
+    parts = model.in_even_parts(spark.range(5000).coalesce(1), rows=100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= 50 and max(r["count"] for r in parts) <= 200

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.distance import is_finite
 from tripyard.functions.time import day_of_week, pickup_hour
 from tripyard.operators.enrich import with_distances
+from tripyard.schema import COORDINATE_COLUMNS
 
 SENTINEL = -999.0
 MAX_DURATION = 86_399
@@ -64,9 +65,18 @@ def split_by_date(trips: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFra
     return train, test
 
 
+def in_even_parts(trips: DataFrame, rows: int = 200_000) -> DataFrame:
+    """The trips spread over parts of at most about `rows` each, however few files they come from.
+
+    Training keeps its rows in memory, where a trip takes far more room than in its file.
+    """
+    return trips.repartition(max(trips.sparkSession.sparkContext.defaultParallelism, -(-trips.count() // rows)))
+
+
 def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 7) -> PipelineModel:
     """Fit the feature assembly and boosted trees on training trips."""
-    f = duration_features(train).withColumn("label", F.log1p(F.col("trip_duration").cast("double")))
+    inputs = ["vendor_id", "pickup_datetime", "passenger_count", *COORDINATE_COLUMNS, "store_and_fwd_flag", "trip_duration"]
+    f = duration_features(in_even_parts(train.select(inputs))).withColumn("label", F.log1p(F.col("trip_duration").cast("double")))
     assembler = VectorAssembler(inputCols=feature_names(f), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(f)
