@@ -2,12 +2,14 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripyard.llm.language_model import score_documents, vocabulary_size
+from tripyard.llm.language_model import _grams, score_documents, vocabulary_size
 
 
 def words(text):
@@ -63,3 +65,13 @@ def test_tables_without_rows_or_target(spark, odd_docs, odd_texts):
     assert score_documents(odd_docs.where("false"), odd_docs).count() == 0
     found = score_documents(odd_docs, odd_docs.where("false"))
     assert found.count() == len(odd_texts) and found.where("score != 0").count() == 0
+
+
+def test_a_block_takes_little_memory():
+    texts = pa.array([" ".join(f"w{(k * 7919 + i * i) % 90_001}" for i in range(400)) for k in range(2500)])
+    tracemalloc.start()
+    try:
+        _grams(texts)
+        assert tracemalloc.get_traced_memory()[1] < 16 * texts.nbytes
+    finally:
+        tracemalloc.stop()

@@ -55,16 +55,34 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words, firsts
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and which of them each value is; takes half the memory of np.unique."""
+    order = np.argsort(values)
+    values = values[order]
+    fresh = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    known = values[fresh]
+    del values
+    which = np.empty(len(order), np.int32)
+    which[order] = np.cumsum(fresh, dtype=np.int32)
+    which -= 1
+    return known, which
+
+
+def _all_grams(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Hashes of the words, of their pairs, and an edge for each text with words."""
+    begins = firsts[:-1][np.diff(firsts) > 0]
+    before = np.roll(words, 1)
+    before[begins] = EDGE
+    return np.concatenate([words, mix(before + (mix(words) << np.uint64(1)) + np.uint64(1)), np.full(len(begins), EDGE)])
+
+
 def _grams(texts: pa.Array) -> Grams:
     words, firsts = _words(*text_bytes(texts))
     n_words = np.diff(firsts)
-    before = np.roll(words, 1)
-    before[firsts[:-1][n_words > 0]] = EDGE
-    pairs = mix(before + (mix(words) << np.uint64(1)) + np.uint64(1))
-    full = np.flatnonzero(n_words)
-    known, which = np.unique(np.concatenate([words, pairs, np.full(len(full), EDGE)]), return_inverse=True)
-    owner = np.repeat(np.arange(len(n_words)), n_words)
-    return Grams(known, which, np.concatenate([owner, owner, full]), firsts)
+    known, which = _distinct(_all_grams(words, firsts))
+    owner = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words)
+    return Grams(known, which, np.concatenate([owner, owner, np.flatnonzero(n_words).astype(np.int32)]), firsts)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -142,7 +160,7 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
         """How often each gram asked for stands in all other blocks."""
         grams = [np.cumsum(steps) for steps in _unpacked(table["grams"])]
         bounds = np.cumsum([0, *map(len, grams)])
-        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        _, which = _distinct(np.concatenate(grams))
         others = []
         for name in ("good", "n"):
             own = np.concatenate(_unpacked(table[name]))
@@ -160,11 +178,12 @@ def score_documents(docs: DataFrame, target: DataFrame, prior: float = 100.0, bl
         size = others[0][0]
         sums = []
         for counts in others:
-            seen = counts[1:][grams.which] * (size / max(counts[0], 1))
-            word, pair, before = seen[:n], seen[n : 2 * n], np.roll(seen[:n], 1)
-            before[begins] = seen[2 * n :]
-            alone = (word + 1) / (size + vocabulary)
-            loss = -np.log((pair + prior * alone) / (before + prior))
+            seen = counts[1:] * (size / max(counts[0], 1))
+            word, pair, edge = (seen[which] for which in np.split(grams.which, [n, 2 * n]))
+            before = np.roll(word, 1)
+            before[begins] = edge
+            pair += prior * ((word + 1) / (size + vocabulary))
+            loss = -np.log(pair / (before + prior))
             sums.append(np.bincount(owner, loss, len(n_words)) / np.maximum(n_words, 1))
         empty = n_words == 0
         columns = [texts["doc_id"], pa.array(n_words.astype(np.int64)), *[pa.array(s, mask=empty) for s in sums], pa.array(sums[1] - sums[0])]
