@@ -51,7 +51,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Hashes of all words of some texts, and the index of each text's first word, with the end last."""
     kinds = KINDS[data]
     turns = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)) + 1
-    words, firsts, _ = hash_words(np.insert(data, turns, ord(" ")), offsets + np.searchsorted(turns, offsets), WHITE_SPACE)
+    words, firsts, _ = hash_words(np.insert(data, turns, ord(" ")), offsets + np.searchsorted(turns, offsets), WHITE_SPACE, block=1 << 19)
     return words, firsts
 
 

@@ -11,7 +11,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 19
+BLOCK = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -53,11 +53,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def _blocks(data: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of about BLOCK bytes that cut no word, however long it is."""
+def _blocks(data: np.ndarray, codes: np.ndarray, block: int) -> Iterator[tuple[int, int]]:
+    """Ranges of about `block` bytes that cut no word, however long it is."""
     at = 0
     while at < len(data):
-        size, end = BLOCK, len(data)
+        size, end = block, len(data)
         while at + size < len(data):
             gaps = np.flatnonzero(codes[data[at : at + size]] == 0)
             if len(gaps):
@@ -69,16 +69,17 @@ def _blocks(data: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def hash_words(
-    data: np.ndarray, offsets: np.ndarray, separators: bytes, prefixes: tuple[int, ...] = ()
+    data: np.ndarray, offsets: np.ndarray, separators: bytes, prefixes: tuple[int, ...] = (), block: int = BLOCK
 ) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
     """Hashes of all words, the index of each text's first word (with the end last), and hashes of leading parts.
 
     `prefixes` names lengths in bytes; a word shorter than a length gets 0 there.
+    Some `block` bytes are hashed at once, a power of two: fewer take less memory and a little more time.
     """
     codes = _codes(separators)
     hashes, places, parts = [], [], {k: [] for k in prefixes}
-    for at, end in _blocks(data, codes):
-        power, inverse = _powers(BLOCK << max(0, (end - at - 1).bit_length() - BLOCK.bit_length() + 1))
+    for at, end in _blocks(data, codes, block):
+        power, inverse = _powers(block << max(0, (end - at - 1).bit_length() - block.bit_length() + 1))
         values = codes[data[at:end]]
         inside = values != 0
         begins = inside.copy()
